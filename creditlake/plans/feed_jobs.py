@@ -129,14 +129,14 @@ def _fact_columns(spark: SparkSession, data_dir: str) -> list[str]:
     ]
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_table(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Add the derived features to the stored fact table and write the feature table.
 
     Reads the fact table back (written by the ingest step of this run),
     projects the features in one pass and overwrites the feature table,
     partitioned by ``target_bucket``.
     """
-    stored = ingest_application_facts(spark, data_dir)
+    stored = ingest_application_facts(spark, data_dir, ctx)
     feats = features.add_derived_features(stored)
     path = sinks.output_dir(spark, "feature_applications")
     sinks.write_partitioned_parquet(feats, path, "target_bucket")

@@ -259,31 +259,57 @@ def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- baselines
 
-def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three untuned classifiers on the raw fields, with test AUC, accuracy and fit seconds.
+def fit_baselines(spark: SparkSession, rows: DataFrame):
+    """Fit the three untuned baselines on filled training rows and save each.
 
-    Numerics are filled with the exact training median and categoricals with
-    the training mode, then dummy-encoded against training levels; the
-    derived features are not used.  Each fitted baseline is saved.
+    Returns ``(results, filled)``: results maps a baseline name to
+    ``(pipeline_model, fit_seconds, path)``, and ``filled`` is the model rows
+    with numerics median-filled and categoricals mode-filled, ready to score.
     """
-    rows = model_rows(spark, data_dir)
     filled = _filled_for_baselines(rows)
+    results = {}
     with persisted(filled):
         train = _train(filled)
         n_train = train.count()
         prep = Pipeline(stages=modeling.baseline_stages()).fit(train)
-        train_x = prep.transform(train).select("target", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        test = filled.where((F.col("split") == "test") & F.col("target").isNotNull())
-        out = []
-        for name, clf in modeling.baseline_classifiers(n_train).items():
-            model, seconds = modeling.fit_timed(clf, train_x)
-            full = PipelineModel(stages=prep.stages + [model])
-            sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
-            scored = modeling.score(full, test, keep=(KEY, "target")).withColumn(
-                "prediction", (F.col("probability") >= 0.5).cast("double")
-            )
-            auc = metrics.exact_auc(scored.withColumn("g", F.lit(1)), by=["g"]).first()["auc"]
-            acc = metrics.accuracy(scored.withColumn("g", F.lit(1)), by=["g"]).first()["accuracy"]
-            out.append((name, auc, acc, float(seconds)))
-        train_x.unpersist()
-    return spark.createDataFrame(out, "model string, test_auc double, test_accuracy double, training_seconds double")
+        train_x = prep.transform(train).select("target", "features")
+        with persisted(train_x):
+            for name, clf in modeling.baseline_classifiers(n_train).items():
+                model, seconds = modeling.fit_timed(clf, train_x)
+                full = PipelineModel(stages=prep.stages + [model])
+                path = sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
+                results[name] = (full, seconds, path)
+    return results, filled
+
+
+def score_baseline(model, rows: DataFrame, keep=(KEY, "target")) -> DataFrame:
+    """Baseline scores: class 1 at probability 0.5 or above (inclusive)."""
+    return modeling.score(model, rows, keep=keep).withColumn(
+        "prediction", (F.col("probability") >= 0.5).cast("double")
+    )
+
+
+def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three untuned classifiers on the raw fields, with test AUC, accuracy and fit seconds.
+
+    Numerics are filled with the exact training median and categoricals with
+    the training mode, then dummy-encoded against training levels; the
+    derived features are not used.  Each fitted baseline is saved.
+    """
+    results, filled = fit_baselines(spark, model_rows(spark, data_dir))
+    test = filled.where((F.col("split") == "test") & F.col("target").isNotNull())
+    scored = None
+    for name, (model, _seconds, _path) in results.items():
+        s = score_baseline(model, test).withColumn("model_name", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
+    by = ["model_name"]
+    quality = metrics.exact_auc(scored, by=by).join(metrics.accuracy(scored, by=by), on=by)
+    seconds = spark.createDataFrame(
+        [(n, float(sec)) for n, (_m, sec, _p) in results.items()], "model_name string, training_seconds double"
+    )
+    return quality.join(seconds, on=by).select(
+        F.col("model_name").alias("model"),
+        F.col("auc").alias("test_auc"),
+        F.col("accuracy").alias("test_accuracy"),
+        "training_seconds",
+    )
