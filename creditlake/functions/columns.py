@@ -7,6 +7,7 @@ inside whole-stage codegen and never call back into Python.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -33,9 +34,14 @@ def parse_decimal(c, markers: Iterable[str] = spec.MISSING_MARKERS) -> Column:
     """Text to double: a plain decimal number parses, anything else is NULL.
 
     Never fails the job: malformed cells (``abc``, ``12,5``, ``1e400``) and
-    values that overflow to infinity become NULL.
+    values that overflow to infinity become NULL.  Marker texts that are not
+    decimal numbers (the default ``""``, ``?``, ``NaN``) fail the pattern by
+    themselves, so only numeric-looking markers need an extra check.
     """
-    c = null_markers(c, markers)
+    c = _col(c)
+    markers = [m for m in markers if re.match(DECIMAL_PATTERN, m)]
+    if markers:
+        c = null_markers(c, markers)
     value = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
@@ -78,10 +84,15 @@ def poisson_weight(h) -> Column:
     """Poisson(1) resampling weight from a uniform 32-bit hash.
 
     The weight is the number of cut-offs at or below the hash, so
-    P(weight = k) matches Poisson(1) up to k = 9.
+    P(weight = k) matches Poisson(1) up to k = 9.  Written as a CASE chain that
+    stops at the first cut-off above the hash (1.6 comparisons on average);
+    pass ``h`` as a column, not as the hash expression, so it is computed once.
     """
     h = _col(h)
-    return _sum_int([(h >= F.lit(c)).cast("int") for c in POISSON_CUTOFFS])
+    out = None
+    for k, cut in enumerate(POISSON_CUTOFFS):
+        out = F.when(h < F.lit(cut), F.lit(k)) if out is None else out.when(h < F.lit(cut), F.lit(k))
+    return out.otherwise(F.lit(len(POISSON_CUTOFFS)))
 
 
 def _sum_int(terms: list[Column]) -> Column:

@@ -189,6 +189,18 @@ def binned_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "targe
     )
 
 
+def _fanout_partitions(df: DataFrame) -> int:
+    """Tasks for a fan-out step: at least the cluster's cores and the shuffle width.
+
+    A fan-out multiplies every row (here by the replicate count), so its cost
+    is per output row; spreading the input round-robin first keeps all cores
+    busy even when the input is a small, coalesced aggregate.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def bootstrap_auc_interval(
     scored: DataFrame,
     by: Sequence[str] = ("run_id", "model_name"),
@@ -205,6 +217,8 @@ def bootstrap_auc_interval(
     of ``salt:r:key``, so replicates are repeatable under any partitioning.
     Identical rows are first collapsed into one row with a multiplicity, so a
     row delivered many times is expanded only once per replicate.  The
+    per-(group, replicate, score) weight table is checkpointed (eagerly) to
+    the session's checkpoint folder before ranking.  The
     replicate AUC is the weighted pair share (ties half); replicates missing a
     class are dropped.  ``low, median, high`` interpolate linearly between
     ranks; NULL when no replicate is kept.
@@ -218,15 +232,24 @@ def bootstrap_auc_interval(
         .agg(F.count(F.lit(1)).alias("_mult"))
     )
     rep_salt = F.concat(F.lit(f"{salt}:"), F.col("_rep").cast("string"))
-    expanded = (
-        rows.withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-        .withColumn("_w", poisson_weight(key_hash(rep_salt, key)).cast("bigint") * F.col("_mult"))
-        .where(F.col("_w") > 0)
+    hashed = (
+        rows.repartition(_fanout_partitions(scored))
+        .withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+        .withColumn("_h", key_hash(rep_salt, key))
     )
+    expanded = hashed.withColumn("_w", poisson_weight("_h").cast("bigint") * F.col("_mult"))
     rep_by = by + ["_rep"]
-    per_score = expanded.groupBy(*rep_by, probability).agg(
-        F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),
-        F.sum(F.when(y == 0, F.col("_w")).otherwise(0)).alias("_wn"),
+    # The ranking below reads the per-score table twice (bucket totals and
+    # rows); a reliable checkpoint in the shared folder computes the
+    # replicate fan-out once and survives executor loss.
+    per_score = (
+        expanded.groupBy(*rep_by, probability)
+        .agg(
+            F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),
+            F.sum(F.when(y == 0, F.col("_w")).otherwise(0)).alias("_wn"),
+        )
+        .where((F.col("_wp") > 0) | (F.col("_wn") > 0))
+        .checkpoint(eager=True)
     )
     ranked = running_total(per_score, rep_by, [F.col(probability)], score_bucket(s), "_wn", "_cwn")
     dec = _wide_int()
