@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from creditlake import spec
 from creditlake.functions import key_hash, poisson_weight, score_bucket
-from creditlake.operators.ordering import running_total
+from creditlake.operators.ordering import ranked_pair_sum
 from creditlake.spec import Payoffs
 
 GROUP = ["run_id", "model_name", "eval_set"]
@@ -129,21 +129,17 @@ def exact_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "target
         .groupBy(*by, probability)
         .agg(F.count_if(y == 1).alias("_p"), F.count_if(y == 0).alias("_n"))
     )
-    ranked = running_total(per_score, by, [F.col(probability)], score_bucket(s), "_n", "_cn")
-    dec = _wide_int()
-    pair_sum = ranked.groupBy(*by).agg(
-        F.sum(F.col("_p").cast(dec) * (F.lit(2).cast(dec) * F.col("_cn").cast(dec) - F.col("_n").cast(dec))).alias("_s2")
-    )
+    sums = ranked_pair_sum(per_score, by, probability, "_p", "_n", score_bucket(s, 256))
     return (
-        groups.join(pair_sum, on=list(by), how="left")
+        groups.join(sums.select(*by, "_S"), on=list(by), how="left")
         .withColumn(
             "auc",
             F.when(
                 (F.col("positives") > 0) & (F.col("negatives") > 0),
-                F.col("_s2").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives")),
+                F.col("_S").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives")),
             ),
         )
-        .drop("_s2")
+        .drop("_S")
     )
 
 
@@ -217,8 +213,8 @@ def bootstrap_auc_interval(
     of ``salt:r:key``, so replicates are repeatable under any partitioning.
     Identical rows are first collapsed into one row with a multiplicity, so a
     row delivered many times is expanded only once per replicate.  The
-    per-(group, replicate, score) weight table is checkpointed (eagerly) to
-    the session's checkpoint folder before ranking.  The
+    replicate number is part of every grouping key after the fan-out, so the
+    ranking runs as (group, replicate, bucket) tasks.  The
     replicate AUC is the weighted pair share (ties half); replicates missing a
     class are dropped.  ``low, median, high`` interpolate linearly between
     ranks; NULL when no replicate is kept.
@@ -239,27 +235,13 @@ def bootstrap_auc_interval(
     )
     expanded = hashed.withColumn("_w", poisson_weight("_h").cast("bigint") * F.col("_mult"))
     rep_by = by + ["_rep"]
-    # The ranking below reads the per-score table twice (bucket totals and
-    # rows); a reliable checkpoint in the shared folder computes the
-    # replicate fan-out once and survives executor loss.
-    per_score = (
-        expanded.groupBy(*rep_by, probability)
-        .agg(
-            F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),
-            F.sum(F.when(y == 0, F.col("_w")).otherwise(0)).alias("_wn"),
-        )
-        .where((F.col("_wp") > 0) | (F.col("_wn") > 0))
-        .checkpoint(eager=True)
-    )
-    ranked = running_total(per_score, rep_by, [F.col(probability)], score_bucket(s), "_wn", "_cwn")
-    dec = _wide_int()
-    per_rep = ranked.groupBy(*rep_by).agg(
-        F.sum("_wp").alias("_WP"),
-        F.sum("_wn").alias("_WN"),
-        F.sum(F.col("_wp").cast(dec) * (2 * F.col("_cwn").cast(dec) - F.col("_wn").cast(dec))).alias("_s2"),
+    per_score = expanded.groupBy(*rep_by, probability).agg(
+        F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),
+        F.sum(F.when(y == 0, F.col("_w")).otherwise(0)).alias("_wn"),
     )
-    kept = per_rep.where((F.col("_WP") > 0) & (F.col("_WN") > 0)).withColumn(
-        "_auc", F.col("_s2").cast("double") / (F.lit(2.0) * F.col("_WP").cast("double") * F.col("_WN").cast("double"))
+    per_rep = ranked_pair_sum(per_score, rep_by, probability, "_wp", "_wn", score_bucket(s, 16))
+    kept = per_rep.where((F.col("_P") > 0) & (F.col("_N") > 0)).withColumn(
+        "_auc", F.col("_S").cast("double") / (F.lit(2.0) * F.col("_P").cast("double") * F.col("_N").cast("double"))
     )
     summary = kept.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("replicates"),

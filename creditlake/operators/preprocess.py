@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -65,9 +66,11 @@ def fit_exact_medians(train: DataFrame, cols: Sequence[str] = spec.NUMERIC_COLS)
     The mean of the two middle values when the count is even.  Values are
     counted per distinct value, ranked with a bucketed running total, and the
     one or two middle values are picked by rank, so no task ever holds a whole
-    column.
+    column.  The distinct-value counts are cached while they are ranked (two
+    passes) and released before returning.
     """
     counts = _melt(train, cols, "double").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = running_total(counts, ["column_name"], [F.col("value")], score_bucket("value", 64), "_n", "_cum")
     totals = counts.groupBy("column_name").agg(F.sum("_n").alias("_total"))
     lo = F.floor((F.col("_total") + 1) / 2)
@@ -82,6 +85,7 @@ def fit_exact_medians(train: DataFrame, cols: Sequence[str] = spec.NUMERIC_COLS)
         .agg(F.avg("value").alias("median"))
     )
     found = {r.column_name: r.median for r in picked.collect()}
+    counts.unpersist()
     return {c: found.get(c) for c in cols}
 
 

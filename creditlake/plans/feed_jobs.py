@@ -154,8 +154,10 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and decision profile of the whole feed, also written as CSV."""
     profile = ingest.segment_profile(ingest.add_row_missing_count(parsed_feed(spark, data_dir)))
-    sinks.write_csv_report(profile, sinks.output_dir(spark, "dashboard1_segment_profile"), single_file=True)
-    return profile
+    path = sinks.write_csv_report(profile, sinks.output_dir(spark, "dashboard1_segment_profile"), single_file=True)
+    return sinks.read_csv_report(spark, path, profile.schema).orderBy(
+        F.col("A13").asc_nulls_first(), F.col("target").asc_nulls_first()
+    )
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw numerics filled with the exact training median, for every model row."""
     rows = model_rows(spark, data_dir)
-    medians = preprocess.fit_exact_medians(_train(rows))
+    with persisted(_train(rows)) as train:
+        medians = preprocess.fit_exact_medians(train)
     return preprocess.fill_values(rows, medians).select(KEY, "split", *spec.NUMERIC_COLS)
 
 
@@ -79,9 +80,10 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled_for_baselines(rows: DataFrame) -> DataFrame:
-    train = _train(rows)
-    filled = preprocess.fill_values(rows, preprocess.fit_exact_medians(train))
-    return preprocess.fill_values(filled, preprocess.fit_modes(train))
+    with persisted(_train(rows)) as train:
+        medians = preprocess.fit_exact_medians(train)
+        modes = preprocess.fit_modes(train)
+    return preprocess.fill_values(preprocess.fill_values(rows, medians), modes)
 
 
 def aligned_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +134,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     rows = model_rows(spark, data_dir)
-    prep = preprocess.preprocess_pipeline().fit(_train(rows))
+    with persisted(_train(rows)) as train:
+        prep = preprocess.preprocess_pipeline().fit(train)
     return prep.transform(rows).select(KEY, "split", vector_to_array(F.col("features")).alias("features"))
 
 

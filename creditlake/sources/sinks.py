@@ -70,6 +70,15 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> str
     return path
 
 
+def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV report written by :func:`write_csv_report`, read back with its schema.
+
+    Text NULLs are written as empty fields, so an empty text cell reads back
+    as NULL (report tables never hold empty text).
+    """
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
 def save_model(model, path: str) -> str:
     """Save a fitted MLlib model or pipeline, replacing an earlier save."""
     model.write().overwrite().save(path)
