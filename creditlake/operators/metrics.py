@@ -233,13 +233,19 @@ def bootstrap_auc_interval(
         .withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
         .withColumn("_h", key_hash(rep_salt, key))
     )
-    expanded = hashed.withColumn("_w", poisson_weight("_h").cast("bigint") * F.col("_mult"))
     rep_by = by + ["_rep"]
-    per_score = expanded.groupBy(*rep_by, probability).agg(
+    # One hash shuffle by (group, replicate, score bucket): the per-score
+    # sums and the ranking window below then run without another exchange.
+    expanded = (
+        hashed.withColumn("_w", poisson_weight("_h").cast("bigint") * F.col("_mult"))
+        .withColumn("_bucket", score_bucket(s, 16))
+        .repartition(_fanout_partitions(scored), *rep_by, "_bucket")
+    )
+    per_score = expanded.groupBy(*rep_by, "_bucket", probability).agg(
         F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),
         F.sum(F.when(y == 0, F.col("_w")).otherwise(0)).alias("_wn"),
     )
-    per_rep = ranked_pair_sum(per_score, rep_by, probability, "_wp", "_wn", score_bucket(s, 16))
+    per_rep = ranked_pair_sum(per_score, rep_by, probability, "_wp", "_wn", "_bucket")
     kept = per_rep.where((F.col("_P") > 0) & (F.col("_N") > 0)).withColumn(
         "_auc", F.col("_S").cast("double") / (F.lit(2.0) * F.col("_P").cast("double") * F.col("_N").cast("double"))
     )

@@ -63,47 +63,46 @@ def ranked_pair_sum(
     score: str,
     pos: str,
     neg: str,
-    bucket: Column,
+    bucket: Column | str,
 ) -> DataFrame:
     """Per group, ``S = sum over scores of pos * (2 * neg_at_or_below - neg)``.
 
     ``per_score`` has one row per (group, score) with positive and negative
-    weights.  ``S / (2 * P * N)`` is the ROC AUC with ties counting one half.
+    weights; ``S / (2 * P * N)`` is the ROC AUC with ties counting one half.
 
-    The sum splits over order-preserving buckets of the score: pairs in
-    different buckets are counted from a small per-bucket table (bucket
-    positives times the negatives of all lower buckets), pairs inside a
-    bucket by a running sum in a (group, bucket) window.  Both parts are
-    per-group aggregates, so no row-level join is needed and no task holds a
-    whole group.  Returns ``partition_by`` columns, ``_P``, ``_N`` and ``_S``
-    (decimal sums, exact at any size).
+    The sum splits over order-preserving buckets of the score.  Pairs inside
+    a bucket come from a running sum in a (group, bucket) window; pairs in
+    different buckets from the small per-bucket table (bucket positives times
+    the negatives of all lower buckets).  It is one linear chain - window,
+    per-bucket aggregate, prefix window over buckets, per-group aggregate - so
+    the input is read once and no task holds a whole group.  Pass ``bucket``
+    as a column name when ``per_score`` is already partitioned by
+    (group, bucket): the first window then needs no shuffle.  Returns the
+    group columns with ``_P``, ``_N`` and ``_S`` (decimal sums, exact at any
+    size).
     """
     parts = list(partition_by)
     dec = "decimal(38,0)"
-    b = per_score.withColumn("_bucket", bucket)
-    per_bucket = b.groupBy(*parts, "_bucket").agg(F.sum(pos).alias("_bp"), F.sum(neg).alias("_bn"))
+    b = per_score.withColumnRenamed(bucket, "_bucket") if isinstance(bucket, str) else per_score.withColumn(
+        "_bucket", bucket
+    )
+    ordered = (
+        Window.partitionBy(*parts, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    inside = F.col(pos).cast(dec) * (F.lit(2).cast(dec) * F.col("_cn").cast(dec) - F.col(neg).cast(dec))
+    per_bucket = (
+        b.withColumn("_cn", F.sum(neg).over(ordered))
+        .groupBy(*parts, "_bucket")
+        .agg(F.sum(pos).alias("_bp"), F.sum(neg).alias("_bn"), F.sum(inside).alias("_inside"))
+    )
     lower = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    across = (
+    across = F.lit(2).cast(dec) * F.col("_bp").cast(dec) * F.col("_below").cast(dec)
+    return (
         per_bucket.withColumn("_below", F.coalesce(F.sum("_bn").over(lower), F.lit(0)))
         .groupBy(*parts)
         .agg(
             F.sum("_bp").alias("_P"),
             F.sum("_bn").alias("_N"),
-            F.sum(F.lit(2).cast(dec) * F.col("_bp").cast(dec) * F.col("_below").cast(dec)).alias("_across"),
-        )
-    )
-    inside_w = (
-        Window.partitionBy(*parts, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inside = (
-        b.withColumn("_cn", F.sum(neg).over(inside_w))
-        .groupBy(*parts)
-        .agg(
-            F.sum(
-                F.col(pos).cast(dec) * (F.lit(2).cast(dec) * F.col("_cn").cast(dec) - F.col(neg).cast(dec))
-            ).alias("_inside")
+            F.sum(F.col("_inside") + across).alias("_S"),
         )
     )
-    return across.join(inside, on=parts, how="inner").select(
-        *parts, "_P", "_N", (F.col("_across") + F.col("_inside")).alias("_S")
-    )
