@@ -91,14 +91,18 @@ def add_lineage(
     )
 
 
-def application_facts(raw: DataFrame, ctx: RunContext, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
+def application_facts(raw: DataFrame, ctx: RunContext, spread=None, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
     """Validated, annotated fact rows from a raw feed scan.
 
     Raw columns pass through (applicant fields parsed, extra columns kept),
     followed by ``target, row_id, row_missing_fields, invalid_record,
-    source_file, ingest_ts, run_id, target_bucket``.
+    source_file, ingest_ts, run_id, target_bucket``.  Row ids and the source
+    file are taken at the scan; ``spread`` (optional) then redistributes the
+    stamped rows before the per-row parsing.
     """
     with_ids = add_lineage(add_row_ids(raw), ctx)
+    if spread is not None:
+        with_ids = spread(with_ids)
     parsed = cast_numeric_fields(with_ids, s)
     labelled = add_binary_label(parsed, s, bucket=None)
     annotated = add_invalid_flag(add_row_missing_count(labelled, s))
@@ -149,14 +153,13 @@ def segment_profile(facts: DataFrame, segment: str = "A13") -> DataFrame:
 def class_counts(labelled: DataFrame) -> DataFrame:
     """Rows per target (NULL its own group), plus one total row with ``is_total``.
 
-    The total is the sum of the class rows, so the input is scanned once.
+    One ``rollup`` aggregation: the class rows and the grand total come from
+    the same scan, told apart by ``grouping(target)``.
     """
-    per_class = labelled.groupBy("target").agg(F.count(F.lit(1)).alias("records"))
-    per_class = per_class.select("target", F.lit(False).alias("is_total"), "records")
-    total = per_class.agg(F.sum("records").cast("bigint").alias("records")).select(
-        F.lit(None).cast("int").alias("target"), F.lit(True).alias("is_total"), "records"
+    counts = labelled.rollup("target").agg(
+        F.count(F.lit(1)).alias("records"), F.grouping("target").alias("_total")
     )
-    return per_class.unionByName(total)
+    return counts.select("target", (F.col("_total") == 1).alias("is_total"), "records")
 
 
 def class_income_mean(labelled: DataFrame, income: str = "A15") -> DataFrame:

@@ -19,11 +19,16 @@ FEED = "credit_applications"
 IDS = ["application_id", "loaded_at"]
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed with the declared all-text schema; fails first on absent fields."""
+def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed scan with the declared all-text schema; fails first on absent fields."""
     return readers.read_applications(spark, readers.table_path(data_dir, FEED))
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed, spread over the cluster's cores when the scan is narrower."""
+    return readers.spread_partitions(scan_feed(spark, data_dir))
+
+
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row with markers NULL, numerics parsed and the 0/1 target."""
     return ingest.add_binary_label(ingest.cast_numeric_fields(read_feed(spark, data_dir)), bucket=None)
@@ -70,11 +75,12 @@ def row_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.add_row_ids(read_feed(spark, data_dir)).select(*IDS, "row_id")
+    """Row ids taken at the scan, where they encode the file split and position."""
+    return ingest.add_row_ids(scan_feed(spark, data_dir)).select(*IDS, "row_id")
 
 
 def lineage_columns(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    out = ingest.add_lineage(read_feed(spark, data_dir), ctx or RunContext())
+    out = ingest.add_lineage(scan_feed(spark, data_dir), ctx or RunContext())
     return out.select(*IDS, "landing_file", "source_file", "ingest_ts", "run_id")
 
 
@@ -104,7 +110,7 @@ def replicate_rows(spark: SparkSession, data_dir: str, n: int = 200) -> DataFram
 
 def facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Validated fact rows of the whole feed (lazy, nothing written)."""
-    return ingest.application_facts(read_feed(spark, data_dir), ctx or RunContext())
+    return ingest.application_facts(scan_feed(spark, data_dir), ctx or RunContext(), readers.spread_partitions)
 
 
 def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
@@ -123,7 +129,7 @@ def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext
 
 
 def _fact_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    return read_feed(spark, data_dir).columns + [
+    return scan_feed(spark, data_dir).columns + [
         "target", "row_id", "row_missing_fields", "invalid_record", "source_file", "ingest_ts", "run_id",
         "target_bucket",
     ]

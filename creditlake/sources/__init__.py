@@ -6,6 +6,7 @@ from creditlake.sources.readers import (
     read_table,
     read_with_fallback,
     require_columns,
+    spread_partitions,
 )
 from creditlake.sources.sinks import (
     output_dir,
@@ -23,6 +24,7 @@ __all__ = [
     "read_with_fallback",
     "require_columns",
     "save_model",
+    "spread_partitions",
     "write_csv_report",
     "write_json_lines",
     "write_partitioned_parquet",

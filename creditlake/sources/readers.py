@@ -40,6 +40,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small input stored as one file or row group is read by a single task,
+    and everything before its first shuffle (parsing, partial aggregation,
+    writes) would then run on one core.  Large inputs have many partitions
+    and pass through unchanged.  Round-robin repartitioning sorts rows first,
+    so the spread is deterministic under retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def require_columns(columns: Sequence[str], required: Sequence[str] = spec.REQUIRED_COLS) -> None:
     """Raise one ``ValueError`` naming every required column that is absent."""
     present = set(columns)
