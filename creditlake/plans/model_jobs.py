@@ -8,6 +8,7 @@ statistic and model is fitted on training rows only.
 
 from __future__ import annotations
 
+import math
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -38,6 +39,34 @@ def persisted(df: DataFrame):
         df.unpersist()
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+@contextmanager
+def fit_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION):
+    """A cached copy of ``df`` with about ``rows_per_partition`` rows per partition.
+
+    Iterative learners run one small job per iteration over every partition,
+    so a few thousand rows spread over many partitions spend their time
+    scheduling tasks.  The frame is counted once, merged down (no shuffle) to
+    ``ceil(rows / rows_per_partition)`` partitions and cached; large inputs
+    keep as many partitions as they need.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = df.count()
+    wanted = max(1, math.ceil(rows / rows_per_partition))
+    sized = df
+    if wanted < df.rdd.getNumPartitions():
+        sized = df.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        sized.count()
+        df.unpersist()
+    try:
+        yield sized
+    finally:
+        sized.unpersist()
+        df.unpersist()
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with numeric inputs as double."""
     return preprocess.model_input(feed_jobs.model_rows(spark, data_dir))
@@ -149,8 +178,8 @@ def preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
-    with persisted(rows):
-        model, seconds = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), _train(rows))
+    with fit_frame(_train(rows)) as train:
+        model, seconds = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
     path = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
     held_out = rows.where(F.col("split").isin("validation", "test") & F.col("target").isNotNull())
     reloaded = modeling.load_pipeline(path)
@@ -185,8 +214,7 @@ def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), pa
     to ``(best_model, seconds, path)``.
     """
     results, table = {}, []
-    train = _folded_training(rows)
-    with persisted(train):
+    with fit_frame(_folded_training(rows)) as train:
         for name in names:
             cv_model, points, avg, seconds = modeling.cross_validate(modeling.TUNINGS[name], train, parallelism=parallelism)
             path = sinks.save_model(cv_model.bestModel, sinks.output_dir(spark, f"models/spark_{name}"))
@@ -268,7 +296,12 @@ def fit_baselines(spark: SparkSession, rows: DataFrame):
     Returns ``(results, filled)``: results maps a baseline name to
     ``(pipeline_model, fit_seconds, path)``, and ``filled`` is the model rows
     with numerics median-filled and categoricals mode-filled, ready to score.
+    The three fits run concurrently.  Logistic regression and boosting are
+    bound by per-iteration job latency and use the compact frame; the forest
+    grows 120 deep trees per level pass and gets a frame spread over the cores.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     filled = _filled_for_baselines(rows)
     results = {}
     with persisted(filled):
@@ -276,12 +309,19 @@ def fit_baselines(spark: SparkSession, rows: DataFrame):
         n_train = train.count()
         prep = Pipeline(stages=modeling.baseline_stages()).fit(train)
         train_x = prep.transform(train).select("target", "features")
-        with persisted(train_x):
-            for name, clf in modeling.baseline_classifiers(n_train).items():
-                model, seconds = modeling.fit_timed(clf, train_x)
-                full = PipelineModel(stages=prep.stages + [model])
-                path = sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
-                results[name] = (full, seconds, path)
+        cores = spark.sparkContext.defaultParallelism
+        with fit_frame(train_x) as compact, fit_frame(train_x, max(1, math.ceil(n_train / cores))) as spread:
+            classifiers = modeling.baseline_classifiers(n_train)
+            frames = {name: (spread if name == "sk_random_forest" else compact) for name in classifiers}
+            with ThreadPoolExecutor(max_workers=len(classifiers)) as pool:
+                fitted = {
+                    name: pool.submit(modeling.fit_timed, clf, frames[name]) for name, clf in classifiers.items()
+                }
+                for name, future in fitted.items():
+                    model, seconds = future.result()
+                    full = PipelineModel(stages=prep.stages + [model])
+                    path = sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
+                    results[name] = (full, seconds, path)
     return results, filled
 
 
