@@ -78,7 +78,10 @@ def replicate_rows(df: DataFrame, n: int, out: str = "k") -> DataFrame:
 
 
 def union_strata(parts: Sequence[DataFrame]) -> DataFrame:
-    """Recombine per-class parts by column name, keeping duplicates."""
+    """Recombine parts of one population (per class, per model, per level) by column name.
+
+    Duplicates are kept (a bag union); columns are matched by name, not position.
+    """
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -124,7 +124,7 @@ def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext
     fact_path = sinks.output_dir(spark, "fact_applications")
     sinks.write_partitioned_parquet(facts(spark, data_dir, ctx), fact_path, "target_bucket")
     stored = spark.read.parquet(fact_path)
-    sinks.write_json_lines(ingest.quality_summary(stored), sinks.output_dir(spark, "quality_summary_json"))
+    sinks.write_json_lines(ingest.quality_summary(stored), sinks.output_dir(spark, "fact_quality_summary_json"))
     return stored.select(*_fact_columns(spark, data_dir))
 
 

@@ -259,12 +259,14 @@ def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = rows.where(F.col("target").isNotNull() & F.col("split").isin("validation", "test"))
     with persisted(rows):
         results, _ = tune(spark, rows)
-        scored = None
-        for name, (model, _seconds, _path) in results.items():
-            s = modeling.score(model, labelled, keep=(KEY, "split", "target", *CONTEXT)).withColumn(
-                "model_name", F.lit(name)
-            )
-            scored = s if scored is None else scored.unionByName(s)
+        scored = sampling.union_strata(
+            [
+                modeling.score(model, labelled, keep=(KEY, "split", "target", *CONTEXT)).withColumn(
+                    "model_name", F.lit(name)
+                )
+                for name, (model, _seconds, _path) in results.items()
+            ]
+        )
         scored = scored.withColumnRenamed("split", "eval_set").withColumn("run_id", F.lit(0).cast("bigint"))
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
         fits = spark.createDataFrame(
@@ -341,10 +343,9 @@ def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     results, filled = fit_baselines(spark, model_rows(spark, data_dir))
     test = filled.where((F.col("split") == "test") & F.col("target").isNotNull())
-    scored = None
-    for name, (model, _seconds, _path) in results.items():
-        s = score_baseline(model, test).withColumn("model_name", F.lit(name))
-        scored = s if scored is None else scored.unionByName(s)
+    scored = sampling.union_strata(
+        [score_baseline(model, test).withColumn("model_name", F.lit(name)) for name, (model, _s, _p) in results.items()]
+    )
     by = ["model_name"]
     quality = metrics.exact_auc(scored, by=by).join(metrics.accuracy(scored, by=by), on=by)
     seconds = spark.createDataFrame(

@@ -7,6 +7,7 @@ cluster names in ``spark.creditlake.output.dir`` or, when that is unset,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 
@@ -29,11 +30,17 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for output ``name`` of this Spark application."""
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for output ``name`` of this Spark application.
+
+    Stateful outputs (stream sinks and checkpoints, merged tables) pass the
+    ``source`` they are built from, so each source keeps its own state.
+    """
     app = spark.sparkContext.applicationId
     root = shared_root(spark)
     join = posixpath.join if "://" in root else os.path.join
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return join(root, f"creditlake-{app}", name)
 
 

@@ -12,9 +12,11 @@ from creditlake.streaming import latest
 from tests.oracle import assert_same_rows
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", ["streaming_quality_summary", "streaming_segment_profile", "upsert_latest_applications"])
-def test_stream_job_matches_reference_sql(spark, data_root, name):
-    data_dir = os.path.join(data_root, "odd")
+def test_stream_job_matches_reference_sql(spark, data_root, name, folder):
+    """Each folder keeps its own stream state and merged table within one session."""
+    data_dir = os.path.join(data_root, folder)
     df = getattr(stream_jobs, name)(spark, data_dir)
     assert assert_same_rows(df, reference_sql(name), data_dir, tol=1e-9) > 0
 
