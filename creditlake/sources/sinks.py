@@ -2,7 +2,8 @@
 
 Outputs go under one shared folder per Spark application, below the folder the
 cluster names in ``spark.creditlake.output.dir`` or, when that is unset,
-``spark.checkpoint.dir``.  Both must be on shared storage on a cluster.
+``spark.checkpoint.dir`` and then ``spark.sql.warehouse.dir``.  On a cluster
+these are on shared storage.
 """
 
 from __future__ import annotations
@@ -17,12 +18,19 @@ OUTPUT_CONF = "spark.creditlake.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session: output conf, else checkpoint dir."""
+    """The shared folder named by the session.
+
+    In order: ``spark.creditlake.output.dir``, ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder), then ``spark.sql.warehouse.dir``, where the
+    session writes its managed tables.
+    """
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             f"No shared output folder: set {OUTPUT_CONF} or spark.checkpoint.dir on the session"

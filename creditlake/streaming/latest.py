@@ -41,6 +41,19 @@ def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
         return None
 
 
+def _materialise(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
+    """Cut the merged frame's lineage from the table it is about to overwrite.
+
+    A reliable checkpoint when the session has a checkpoint folder, else a
+    staging copy written next to the table (replaced by the next merge).
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    staging = f"{table_path.rstrip('/')}_staging"
+    df.write.mode("overwrite").parquet(staging)
+    return spark.read.parquet(staging)
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, num_buckets: int = 64) -> None:
     """Insert new applications and replace older versions in the table at ``table_path``."""
     incoming = prepare_batch(batch, num_buckets)
@@ -48,7 +61,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, num_buc
     if existing is not None:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         incoming = incoming.unionByName(existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns))
-    merged = features.latest_versions(incoming).checkpoint(eager=True)
+    merged = _materialise(spark, features.latest_versions(incoming), table_path)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
