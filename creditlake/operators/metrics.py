@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake import spec
@@ -120,26 +120,20 @@ def exact_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "target
     """
     y, s = F.col(label), F.col(probability)
     used = y.isNotNull() & s.isNotNull()
-    groups = scored.groupBy(*by).agg(
-        F.count_if(used & (y == 1)).alias("positives"),
-        F.count_if(used & (y == 0)).alias("negatives"),
-    )
-    per_score = (
-        scored.where(used)
-        .groupBy(*by, probability)
-        .agg(F.count_if(y == 1).alias("_p"), F.count_if(y == 0).alias("_n"))
+    # Every group keeps at least one per-score row (unusable rows count as zero
+    # weights), so the groups come out of the same single scan.
+    per_score = scored.groupBy(*by, probability).agg(
+        F.count_if(used & (y == 1)).alias("_p"), F.count_if(used & (y == 0)).alias("_n")
     )
     sums = ranked_pair_sum(per_score, by, probability, "_p", "_n", score_bucket(s, 256))
-    return (
-        groups.join(sums.select(*by, "_S"), on=list(by), how="left")
-        .withColumn(
-            "auc",
-            F.when(
-                (F.col("positives") > 0) & (F.col("negatives") > 0),
-                F.col("_S").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives")),
-            ),
-        )
-        .drop("_S")
+    return sums.select(
+        *by,
+        F.col("_P").cast("bigint").alias("positives"),
+        F.col("_N").cast("bigint").alias("negatives"),
+        F.when(
+            (F.col("_P") > 0) & (F.col("_N") > 0),
+            F.col("_S").cast("double") / (F.lit(2.0) * F.col("_P").cast("double") * F.col("_N").cast("double")),
+        ).alias("auc"),
     )
 
 
@@ -155,34 +149,29 @@ def binned_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "targe
     y, s = F.col(label), F.col(probability)
     used = y.isNotNull() & s.isNotNull()
     b = F.least(F.greatest(F.floor(F.round(s * F.lit(num_bins), 6)), F.lit(0)), F.lit(num_bins - 1))
-    groups = scored.groupBy(*by).agg(
-        F.count_if(used & (y == 1)).alias("_P"), F.count_if(used & (y == 0)).alias("_N")
-    )
     hist = (
-        scored.where(used)
-        .withColumn("_bin", b)
+        scored.withColumn("_bin", b)
         .groupBy(*by, "_bin")
-        .agg(F.count_if(y == 1).alias("_p"), F.count_if(y == 0).alias("_n"))
+        .agg(F.count_if(used & (y == 1)).alias("_p"), F.count_if(used & (y == 0)).alias("_n"))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*by).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dec = _wide_int()
-    s2 = (
+    sums = (
         hist.withColumn("_cn", F.sum("_n").over(w))
         .groupBy(*by)
-        .agg(F.sum(F.col("_p").cast(dec) * (2 * F.col("_cn").cast(dec) - F.col("_n").cast(dec))).alias("_s2"))
-    )
-    return (
-        groups.join(s2, on=list(by), how="left")
-        .select(
-            *by,
-            F.when(
-                (F.col("_P") > 0) & (F.col("_N") > 0),
-                F.col("_s2").cast("double") / (F.lit(2.0) * F.col("_P") * F.col("_N")),
-            ).alias("auc"),
+        .agg(
+            F.sum("_p").alias("_P"),
+            F.sum("_n").alias("_N"),
+            F.sum(F.col("_p").cast(dec) * (2 * F.col("_cn").cast(dec) - F.col("_n").cast(dec))).alias("_s2"),
         )
     )
+    return sums.select(
+        *by,
+        F.when(
+            (F.col("_P") > 0) & (F.col("_N") > 0),
+            F.col("_s2").cast("double") / (F.lit(2.0) * F.col("_P") * F.col("_N")),
+        ).alias("auc"),
+    )
 
 
 def _fanout_partitions(df: DataFrame) -> int:
