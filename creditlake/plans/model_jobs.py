@@ -180,7 +180,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     with fit_frame(_train(rows)) as train:
         model, seconds = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
-    path = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
+    path = sinks.save_model(model, sinks.state_dir(spark, f"models/{name}"))
     held_out = rows.where(F.col("split").isin("validation", "test") & F.col("target").isNotNull())
     reloaded = modeling.load_pipeline(path)
     return modeling.score(reloaded, held_out)
@@ -217,7 +217,7 @@ def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), pa
     with fit_frame(_folded_training(rows)) as train:
         for name in names:
             cv_model, points, avg, seconds = modeling.cross_validate(modeling.TUNINGS[name], train, parallelism=parallelism)
-            path = sinks.save_model(cv_model.bestModel, sinks.output_dir(spark, f"models/spark_{name}"))
+            path = sinks.save_model(cv_model.bestModel, sinks.state_dir(spark, f"models/spark_{name}"))
             results[name] = (cv_model.bestModel, seconds, path)
             table.extend(modeling.tuning_rows(name, points, avg))
     return results, spark.createDataFrame(table, modeling.TUNING_SCHEMA)
@@ -322,7 +322,7 @@ def fit_baselines(spark: SparkSession, rows: DataFrame):
                 for name, future in fitted.items():
                     model, seconds = future.result()
                     full = PipelineModel(stages=prep.stages + [model])
-                    path = sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
+                    path = sinks.save_model(full, sinks.state_dir(spark, f"models/{name}"))
                     results[name] = (full, seconds, path)
     return results, filled
 

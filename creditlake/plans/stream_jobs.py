@@ -25,8 +25,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously append the feed's fact rows to a table partitioned by target."""
-    table = sinks.output_dir(spark, "streams/fact_applications", data_dir)
-    checkpoint = sinks.output_dir(spark, "streams/fact_applications_checkpoint", data_dir)
+    table = sinks.state_dir(spark, "streams/fact_applications", data_dir)
+    checkpoint = sinks.state_dir(spark, "streams/fact_applications_checkpoint", data_dir)
     run_id = str(uuid.uuid4())
     feed_streams.run_to_completion(
         lambda: feed_streams.start_fact_ingest(_feed(spark, data_dir), table, checkpoint, run_id)
@@ -36,8 +36,8 @@ def streaming_application_ingest(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the one-row quality summary current while the feed streams in."""
-    table = sinks.output_dir(spark, "streams/quality_summary", data_dir)
-    checkpoint = sinks.output_dir(spark, "streams/quality_summary_checkpoint", data_dir)
+    table = sinks.state_dir(spark, "streams/quality_summary", data_dir)
+    checkpoint = sinks.state_dir(spark, "streams/quality_summary_checkpoint", data_dir)
     feed_streams.run_to_completion(
         lambda: feed_streams.start_running_aggregate(
             feed_streams.quality_aggregate(_feed(spark, data_dir)), table, checkpoint
@@ -48,8 +48,8 @@ def streaming_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per segment and decision profile current while the feed streams in."""
-    table = sinks.output_dir(spark, "streams/segment_profile", data_dir)
-    checkpoint = sinks.output_dir(spark, "streams/segment_profile_checkpoint", data_dir)
+    table = sinks.state_dir(spark, "streams/segment_profile", data_dir)
+    checkpoint = sinks.state_dir(spark, "streams/segment_profile_checkpoint", data_dir)
     feed_streams.run_to_completion(
         lambda: feed_streams.start_running_aggregate(
             feed_streams.segment_aggregate(_feed(spark, data_dir)), table, checkpoint
@@ -67,8 +67,9 @@ def upsert_latest_applications(spark: SparkSession, data_dir: str, batches: int
     """
     feed = feed_jobs.read_feed(spark, data_dir)
     part = F.pmod(F.xxhash64("landing_file"), F.lit(batches))
-    table = sinks.output_dir(spark, "latest_applications", data_dir)
+    table = sinks.state_dir(spark, "latest_applications", data_dir)
     order = list(range(batches - 1, -1, -1)) + [batches - 1]
     for b in order:
         latest.merge_latest(spark, feed.where(part == b), table)
-    return latest.read_latest(spark, table)
+    # A snapshot of the merged table: later merges rewrite its files.
+    return latest.read_latest(spark, table).checkpoint(eager=True)

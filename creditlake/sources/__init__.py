@@ -11,6 +11,7 @@ from creditlake.sources.readers import (
 from creditlake.sources.sinks import (
     output_dir,
     save_model,
+    state_dir,
     write_csv_report,
     write_json_lines,
     write_partitioned_parquet,
@@ -25,6 +26,7 @@ __all__ = [
     "require_columns",
     "save_model",
     "spread_partitions",
+    "state_dir",
     "write_csv_report",
     "write_json_lines",
     "write_partitioned_parquet",

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,18 +40,35 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """Folder for output ``name`` of this Spark application.
-
-    Stateful outputs (stream sinks and checkpoints, merged tables) pass the
-    ``source`` they are built from, so each source keeps its own state.
-    """
-    app = spark.sparkContext.applicationId
+def _app_root(spark: SparkSession) -> tuple[str, object]:
     root = shared_root(spark)
     join = posixpath.join if "://" in root else os.path.join
+    return join(root, f"creditlake-{spark.sparkContext.applicationId}"), join
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one call's output ``name``.
+
+    Every call writes its own folder, so a result read back from an earlier
+    call stays valid when the job runs again, and concurrent calls never
+    overwrite each other.
+    """
+    base, join = _app_root(spark)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return join(base, name, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def state_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The stable folder of state that later calls continue from.
+
+    Stream sinks and checkpoints, merged tables, appended measurements and
+    saved models live here.  State built from a ``source`` is kept per source,
+    so each source resumes where it left off.
+    """
+    base, join = _app_root(spark)
     if source is not None:
         name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
-    return join(root, f"creditlake-{app}", name)
+    return join(base, name)
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str) -> str:

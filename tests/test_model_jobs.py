@@ -28,7 +28,7 @@ def test_single_fit_laws(spark, small_dir, name):
 
 def test_saved_model_reloads_with_identical_predictions(spark, small_dir):
     model_jobs.logistic_regression_fit(spark, small_dir)
-    path = sinks.output_dir(spark, "models/logistic_regression")
+    path = sinks.state_dir(spark, "models/logistic_regression")
     rows = model_jobs.model_rows(spark, small_dir).where(F.col("split") == "test")
     first = {r.application_id: r.probability for r in modeling.score(modeling.load_pipeline(path), rows).collect()}
     second = {r.application_id: r.probability for r in modeling.score(modeling.load_pipeline(path), rows).collect()}
