@@ -39,7 +39,8 @@ def persisted(df: DataFrame):
         df.unpersist()
 
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 25_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 @contextmanager
@@ -49,12 +50,15 @@ def fit_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION):
     Iterative learners run one small job per iteration over every partition,
     so a few thousand rows spread over many partitions spend their time
     scheduling tasks.  The frame is counted once, merged down (no shuffle) to
-    ``ceil(rows / rows_per_partition)`` partitions and cached; large inputs
-    keep as many partitions as they need.
+    ``ceil(rows / rows_per_partition)`` partitions and cached.  Very large
+    inputs are not cut finer than two partitions per core or one million rows
+    per partition, whichever gives more partitions.
     """
     df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(1, math.ceil(rows / rows_per_partition))
+    wanted = min(wanted, max(2 * cores, math.ceil(rows / MAX_ROWS_PER_PARTITION)))
     sized = df
     if wanted < df.rdd.getNumPartitions():
         sized = df.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
