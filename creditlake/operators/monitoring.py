@@ -1,4 +1,4 @@
-"""Feed and model monitoring: branch quality, late arrivals, calibration, resubmissions.
+"""Feed and model monitoring: branch quality, late arrivals, calibration, resubmissions, profit curves.
 
 All are grouped aggregates with partial aggregation, so a branch or an
 application that carries a large share of the rows is combined on every task
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake import spec
+from creditlake.spec import Payoffs
 
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -96,3 +97,35 @@ def resubmission_changes(parsed_feed: DataFrame) -> DataFrame:
     return per_app.where(F.col("versions") > 1).select(
         spec.KEY_COL, "versions", "first_loaded_at", "latest_loaded_at", *[v.alias(k) for k, v in changed.items()]
     )
+
+
+def threshold_profit_curve(scored: DataFrame, by: Sequence[str] = ("run_id", "model_name"),
+                           thresholds: Sequence[float] | None = None, payoffs=None) -> DataFrame:
+    """Expected profit and confusion counts per group at each probability threshold.
+
+    A row is predicted approved when its probability is at least the
+    threshold.  Rows are first reduced to per-probability class counts, so the
+    threshold fan-out multiplies distinct scores, not rows.  Rows with a NULL
+    target or probability are left out.
+    """
+    payoffs = payoffs or Payoffs()
+    cuts = thresholds if thresholds is not None else [round(0.05 * i, 2) for i in range(1, 20)]
+    p, y = F.col("probability"), F.col("target")
+    per_score = (
+        scored.where(y.isNotNull() & p.isNotNull())
+        .groupBy(*by, "probability")
+        .agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    )
+    at = per_score.withColumn("threshold", F.explode(F.array(*[F.lit(float(c)) for c in cuts])))
+    above = F.col("probability") >= F.col("threshold")
+    counts = at.groupBy(*by, "threshold").agg(
+        F.sum(F.when(above, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("_neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(~above, F.col("_neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(~above, F.col("_pos")).otherwise(0)).alias("fn"),
+    )
+    profit = (
+        F.col("tp") * F.lit(payoffs.tp) + F.col("fp") * F.lit(payoffs.fp)
+        + F.col("tn") * F.lit(payoffs.tn) + F.col("fn") * F.lit(payoffs.fn)
+    )
+    return counts.select(*by, "threshold", "tp", "fp", "tn", "fn", profit.cast("double").alias("expected_profit"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators import ingest, monitoring
+from creditlake.operators import ingest, monitoring, selection
 from creditlake.plans import evaluation_jobs, feed_jobs
 
 
@@ -29,3 +29,10 @@ def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with several versions: did the label, limit or income change?"""
     parsed = feed_jobs.parsed_feed(spark, data_dir).select("application_id", "loaded_at", "target", "A14", "A15")
     return monitoring.resubmission_changes(parsed)
+
+
+def threshold_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected profit of each run's selected model on its test rows at thresholds 0.05 to 0.95."""
+    scored = evaluation_jobs.read_predictions(spark, data_dir)
+    test = selection.selected_rows(scored, selection.select_best_model(scored), "test")
+    return monitoring.threshold_profit_curve(test)
