@@ -129,3 +129,21 @@ def threshold_profit_curve(scored: DataFrame, by: Sequence[str] = ("run_id", "mo
         + F.col("tn") * F.lit(payoffs.tn) + F.col("fn") * F.lit(payoffs.fn)
     )
     return counts.select(*by, "threshold", "tp", "fp", "tn", "fn", profit.cast("double").alias("expected_profit"))
+
+
+def segment_drift(facts: DataFrame, segment: str = "A13") -> DataFrame:
+    """Per segment and load month: rows, approval rate over labelled rows, mean missing fields.
+
+    NULL segments form their own group; ``approval_rate`` is NULL when no row
+    of the cell is labelled.
+    """
+    labelled = F.col("target").isNotNull()
+    return (
+        facts.withColumn("load_month", F.date_trunc("month", "loaded_at"))
+        .groupBy(segment, "load_month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.count_if(F.col("target") == 1) / F.nullif(F.count_if(labelled), F.lit(0))).alias("approval_rate"),
+            F.avg("row_missing_fields").alias("avg_missing_fields"),
+        )
+    )

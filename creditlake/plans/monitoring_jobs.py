@@ -36,3 +36,9 @@ def threshold_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = evaluation_jobs.read_predictions(spark, data_dir)
     test = selection.selected_rows(scored, selection.select_best_model(scored), "test")
     return monitoring.threshold_profit_curve(test)
+
+
+def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate and completeness of each segment, month by month."""
+    parsed = ingest.add_row_missing_count(feed_jobs.parsed_feed(spark, data_dir))
+    return monitoring.segment_drift(parsed)
