@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 16
-MEMO_PIECES = 300_000
+MEMO_PIECES = 600_000
 #: A space with white space next to it: the tokenizer may join the two.
 JOINED = re.compile(r" \s|\s ")
 #: A single space between other characters, before which a text can always be cut.
@@ -35,7 +35,7 @@ def token_count(spark: SparkSession, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        encode = Tokenizer.from_str(rules.value).encode_batch
+        encode = Tokenizer.from_str(rules.value).encode_batch_fast
         known: dict[str, int] = {}
         for texts in batches:
             yield pa.array([_count(text, encode, known) for text in texts.to_pylist()], pa.int64())
