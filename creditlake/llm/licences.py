@@ -87,12 +87,19 @@ class LicenceModel:
 def fit_licences(documents: DataFrame, sample: int = 2000) -> LicenceModel:
     """Train on the notices and on at most ``sample`` paragraphs of the corpus as unknown ones.
 
-    Corpus paragraphs that hold most of a notice are left out.  Every fifth example
+    A document gives one paragraph, cut to 2,000 characters.
+    Those that hold most of a notice are left out.  Every fifth example
     is held out to set the temperature.
     """
-    documents = documents.select(F.substring("text", 1 + F.pmod(F.xxhash64("text"), F.length("text")).cast("int"), F.lit(2000)).alias("text"))
-    paragraph = F.element_at(F.split("text", "\n"), -1)
-    rows = documents.where("length(text) > 0").select(paragraph.alias("p")).orderBy(F.xxhash64("p")).limit(sample).collect()
+    paragraphs = F.split("text", "\n")
+    chosen = F.get(paragraphs, F.pmod(F.xxhash64("text"), F.size(paragraphs)).cast("int"))
+    rows = (
+        documents.where("text is not null")
+        .select(F.substring(chosen, 1, 2000).alias("p"))
+        .orderBy(F.xxhash64("p"), "p")
+        .limit(sample)
+        .collect()
+    )
     grams = {f: [set(ngrams(_words(n))) for n in notices] for f, notices in NOTICES.items()}
     examples = [(_words(r.p), UNKNOWN) for r in rows if max(_similarity(_words(r.p), grams[f]) for f in FAMILIES) < 0.5]
     for family, notices in NOTICES.items():

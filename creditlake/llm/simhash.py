@@ -97,8 +97,9 @@ def one_per_group(documents: DataFrame, shingle: int = 4, max_distance: int = 4)
 def near_pairs(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links (a, b) that join all fingerprints at most ``max_distance`` bits apart.
 
-    Fingerprints that meet at a value are all within the distance of each other, so each is
-    linked to one of them instead of to all.  The number of leading bits follows the
+    Fingerprints that meet at a value are all within the distance of each other, so a chain
+    links them as well as all pairs would, and each task links its chains to their smallest
+    fingerprint.  The number of leading bits follows the
     number of fingerprints, which keeps the buckets' size steady as data grows.
     """
     reach = max_distance // 2 + max_distance % 2
