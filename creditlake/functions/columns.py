@@ -17,7 +17,8 @@ from creditlake import spec
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction.  Leading zeros are allowed; exponents, commas and words are not.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The end is written as a look-ahead, since "$" also matches before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(?![\s\S])"
 
 
 def _col(c) -> Column:
@@ -52,6 +53,12 @@ def binary_target(c, positive: str = spec.POSITIVE_LABEL, negative: str = spec.N
     return F.when(c == F.lit(positive), F.lit(1)).when(c == F.lit(negative), F.lit(0)).cast("int")
 
 
+def utc_month(c) -> Column:
+    """Start of the UTC month of a timestamp, whatever the session's time zone."""
+    zone = F.current_timezone()
+    return F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp(_col(c), zone)), zone)
+
+
 def missing_count(cols: Iterable) -> Column:
     """Number of NULL cells among ``cols`` (0 .. len(cols))."""
     return _sum_int([_col(c).isNull().cast("int") for c in cols])

@@ -91,18 +91,15 @@ def add_lineage(
     )
 
 
-def application_facts(raw: DataFrame, ctx: RunContext, spread=None, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
+def application_facts(raw: DataFrame, ctx: RunContext, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
     """Validated, annotated fact rows from a raw feed scan.
 
     Raw columns pass through (applicant fields parsed, extra columns kept),
     followed by ``target, row_id, row_missing_fields, invalid_record,
     source_file, ingest_ts, run_id, target_bucket``.  Row ids and the source
-    file are taken at the scan; ``spread`` (optional) then redistributes the
-    stamped rows before the per-row parsing.
+    file are taken at the scan.
     """
     with_ids = add_lineage(add_row_ids(raw), ctx)
-    if spread is not None:
-        with_ids = spread(with_ids)
     parsed = cast_numeric_fields(with_ids, s)
     labelled = add_binary_label(parsed, s, bucket=None)
     annotated = add_invalid_flag(add_row_missing_count(labelled, s))

@@ -223,12 +223,12 @@ def bootstrap_auc_interval(
         .withColumn("_h", key_hash(rep_salt, key))
     )
     rep_by = by + ["_rep"]
-    # One hash shuffle by (group, replicate, score bucket): the per-score
-    # sums and the ranking window below then run without another exchange.
+    # Rows that a replicate leaves out are dropped, and the others are summed per score on
+    # each task, so the shuffle carries sums instead of 400 copies of every row.
     expanded = (
         hashed.withColumn("_w", poisson_weight("_h").cast("bigint") * F.col("_mult"))
+        .where("_w > 0")
         .withColumn("_bucket", score_bucket(s, 16))
-        .repartition(_fanout_partitions(scored), *rep_by, "_bucket")
     )
     per_score = expanded.groupBy(*rep_by, "_bucket", probability).agg(
         F.sum(F.when(y == 1, F.col("_w")).otherwise(0)).alias("_wp"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake import spec
+from creditlake.functions.columns import utc_month
 from creditlake.spec import Payoffs
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -41,7 +42,7 @@ def late_arrival_profile(feed: DataFrame, late_after_seconds: int = LATE_AFTER_S
     """
     delay = F.unix_micros("loaded_at") / F.lit(1e6) - F.unix_micros("submitted_at") / F.lit(1e6)
     return (
-        feed.withColumns({"load_month": F.date_trunc("month", "loaded_at"), "_delay": delay})
+        feed.withColumns({"load_month": utc_month("loaded_at"), "_delay": delay})
         .groupBy("load_month")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -139,7 +140,7 @@ def segment_drift(facts: DataFrame, segment: str = "A13") -> DataFrame:
     """
     labelled = F.col("target").isNotNull()
     return (
-        facts.withColumn("load_month", F.date_trunc("month", "loaded_at"))
+        facts.withColumn("load_month", utc_month("loaded_at"))
         .groupBy(segment, "load_month")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -81,8 +81,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned and baseline models side by side (dashboard 2), also written as CSV."""
     table = selection.model_comparison(model_leaderboard(spark, data_dir))
-    path = sinks.write_csv_report(table, sinks.output_dir(spark, "dashboard2_model_comparison"), single_file=True)
-    return sinks.read_csv_report(spark, path, table.schema)
+    return sinks.publish_report(table, "dashboard2_model_comparison", single_file=True)
 
 
 def best_model_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +94,7 @@ def best_model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs of each run's selected model on its test rows (dashboard 3), written as CSV."""
     rows = best_model_test_rows(spark, data_dir)
     kpis = metrics.kpi_table(rows, by=["run_id", "model_name"])
-    path = sinks.write_csv_report(kpis, sinks.output_dir(spark, "dashboard3_business_kpis"), single_file=True)
-    return sinks.read_csv_report(spark, path, kpis.schema)
+    return sinks.publish_report(kpis, "dashboard3_business_kpis", single_file=True)
 
 
 def best_model_predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +105,4 @@ def best_model_predictions_export(spark: SparkSession, data_dir: str) -> DataFra
     rows = best_model_test_rows(spark, data_dir).select(
         "run_id", "model_name", "target", "prediction", "probability", "A15", "A3", "A13"
     )
-    path = sinks.write_csv_report(rows, sinks.output_dir(spark, "best_model_test_predictions"))
-    return sinks.read_csv_report(spark, path, rows.schema)
+    return sinks.publish_report(rows, "best_model_test_predictions")

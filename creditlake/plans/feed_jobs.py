@@ -19,14 +19,15 @@ FEED = "credit_applications"
 IDS = ["application_id", "loaded_at"]
 
 
-def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed scan with the declared all-text schema; fails first on absent fields."""
-    return readers.read_applications(spark, readers.table_path(data_dir, FEED))
-
-
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed, spread over the cluster's cores when the scan is narrower."""
-    return readers.spread_partitions(scan_feed(spark, data_dir))
+    """The raw feed with the declared all-text schema; fails first on absent fields.
+
+    ``spark.creditlake.feed.format`` tells the format of the feed's files: parquet, the
+    default, or csv, in which upstream systems deliver them.
+    """
+    fmt = spark.conf.get("spark.creditlake.feed.format", "parquet")
+    path = readers.table_path(data_dir, FEED) if fmt == "parquet" else f"{data_dir}/{FEED}.{fmt}"
+    return readers.read_applications(spark, path, fmt)
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +77,11 @@ def row_missing_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row ids taken at the scan, where they encode the file split and position."""
-    return ingest.add_row_ids(scan_feed(spark, data_dir)).select(*IDS, "row_id")
+    return ingest.add_row_ids(read_feed(spark, data_dir)).select(*IDS, "row_id")
 
 
 def lineage_columns(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    out = ingest.add_lineage(scan_feed(spark, data_dir), ctx or RunContext())
+    out = ingest.add_lineage(read_feed(spark, data_dir), ctx or RunContext())
     return out.select(*IDS, "landing_file", "source_file", "ingest_ts", "run_id")
 
 
@@ -110,7 +111,7 @@ def replicate_rows(spark: SparkSession, data_dir: str, n: int = 200) -> DataFram
 
 def facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Validated fact rows of the whole feed (lazy, nothing written)."""
-    return ingest.application_facts(scan_feed(spark, data_dir), ctx or RunContext(), readers.spread_partitions)
+    return ingest.application_facts(read_feed(spark, data_dir), ctx or RunContext())
 
 
 def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
@@ -129,7 +130,7 @@ def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext
 
 
 def _fact_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    return scan_feed(spark, data_dir).columns + [
+    return read_feed(spark, data_dir).columns + [
         "target", "row_id", "row_missing_fields", "invalid_record", "source_file", "ingest_ts", "run_id",
         "target_bucket",
     ]
@@ -160,8 +161,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and decision profile of the whole feed, also written as CSV."""
     profile = ingest.segment_profile(ingest.add_row_missing_count(parsed_feed(spark, data_dir)))
-    path = sinks.write_csv_report(profile, sinks.output_dir(spark, "dashboard1_segment_profile"), single_file=True)
-    return sinks.read_csv_report(spark, path, profile.schema).orderBy(
+    return sinks.publish_report(profile, "dashboard1_segment_profile", single_file=True).orderBy(
         F.col("A13").asc_nulls_first(), F.col("target").asc_nulls_first()
     )
 

@@ -8,7 +8,6 @@ statistic and model is fitted on training rows only.
 
 from __future__ import annotations
 
-import math
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -39,36 +38,23 @@ def persisted(df: DataFrame):
         df.unpersist()
 
 
-ROWS_PER_PARTITION = 25_000
-MAX_ROWS_PER_PARTITION = 1_000_000
+TRAINING_PARTITIONS_CONF = "spark.creditlake.training.partitions"
 
 
 @contextmanager
-def fit_frame(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION):
-    """A cached copy of ``df`` with about ``rows_per_partition`` rows per partition.
-
-    Iterative learners run one small job per iteration over every partition,
-    so a few thousand rows spread over many partitions spend their time
-    scheduling tasks.  The frame is counted once, merged down (no shuffle) to
-    ``ceil(rows / rows_per_partition)`` partitions and cached.  Very large
-    inputs are not cut finer than two partitions per core or one million rows
-    per partition, whichever gives more partitions.
+def fit_frame(df: DataFrame):
+    """A cached copy of training rows that every learner sees in the same order.
+
+    Tree learners draw their samples per partition, so rows are dealt by a hash of the
+    application and sorted: the same rows give the same model on any cluster.  The number of
+    partitions is the setting ``spark.creditlake.training.partitions``, 16 by default.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, math.ceil(rows / rows_per_partition))
-    wanted = min(wanted, max(2 * cores, math.ceil(rows / MAX_ROWS_PER_PARTITION)))
-    sized = df
-    if wanted < df.rdd.getNumPartitions():
-        sized = df.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-        sized.count()
-        df.unpersist()
+    partitions = int(df.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, "16"))
+    frame = df.repartition(partitions, KEY).sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield sized
+        yield frame
     finally:
-        sized.unpersist()
-        df.unpersist()
+        frame.unpersist()
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +170,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     with fit_frame(_train(rows)) as train:
         model, seconds = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
-    path = sinks.save_model(model, sinks.state_dir(spark, f"models/{name}"))
+    path = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
     held_out = rows.where(F.col("split").isin("validation", "test") & F.col("target").isNotNull())
     reloaded = modeling.load_pipeline(path)
     return modeling.score(reloaded, held_out)
@@ -221,7 +207,7 @@ def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), pa
     with fit_frame(_folded_training(rows)) as train:
         for name in names:
             cv_model, points, avg, seconds = modeling.cross_validate(modeling.TUNINGS[name], train, parallelism=parallelism)
-            path = sinks.save_model(cv_model.bestModel, sinks.state_dir(spark, f"models/spark_{name}"))
+            path = sinks.save_model(cv_model.bestModel, sinks.output_dir(spark, f"models/spark_{name}"))
             results[name] = (cv_model.bestModel, seconds, path)
             table.extend(modeling.tuning_rows(name, points, avg))
     return results, spark.createDataFrame(table, modeling.TUNING_SCHEMA)
@@ -288,23 +274,20 @@ def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
             scored.where((F.col("model_name") == best) & (F.col("eval_set") == "test"))
             .select(KEY, "model_name", "target", "prediction", "probability", *CONTEXT)
         )
-        path = sinks.output_dir(spark, "test_predictions")
-        sinks.write_csv_report(out, path)
+        out = sinks.publish_report(out, "test_predictions")
         scored.unpersist()
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    return out
 
 
 # --------------------------------------------------------------- baselines
 
-def fit_baselines(spark: SparkSession, rows: DataFrame):
+def fit_baselines(spark: SparkSession, rows: DataFrame, forest_depth: int = 12):
     """Fit the three untuned baselines on filled training rows and save each.
 
     Returns ``(results, filled)``: results maps a baseline name to
     ``(pipeline_model, fit_seconds, path)``, and ``filled`` is the model rows
     with numerics median-filled and categoricals mode-filled, ready to score.
-    The three fits run concurrently.  Logistic regression and boosting are
-    bound by per-iteration job latency and use the compact frame; the forest
-    grows 120 deep trees per level pass and gets a frame spread over the cores.
+    The three fits run concurrently.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -314,19 +297,16 @@ def fit_baselines(spark: SparkSession, rows: DataFrame):
         train = _train(filled)
         n_train = train.count()
         prep = Pipeline(stages=modeling.baseline_stages()).fit(train)
-        train_x = prep.transform(train).select("target", "features")
-        cores = spark.sparkContext.defaultParallelism
-        with fit_frame(train_x) as compact, fit_frame(train_x, max(1, math.ceil(n_train / cores))) as spread:
-            classifiers = modeling.baseline_classifiers(n_train)
-            frames = {name: (spread if name == "sk_random_forest" else compact) for name in classifiers}
+        with fit_frame(prep.transform(train).select(KEY, "target", "features")) as frame:
+            classifiers = modeling.baseline_classifiers(n_train, forest_depth)
             with ThreadPoolExecutor(max_workers=len(classifiers)) as pool:
                 fitted = {
-                    name: pool.submit(modeling.fit_timed, clf, frames[name]) for name, clf in classifiers.items()
+                    name: pool.submit(modeling.fit_timed, clf, frame) for name, clf in classifiers.items()
                 }
                 for name, future in fitted.items():
                     model, seconds = future.result()
                     full = PipelineModel(stages=prep.stages + [model])
-                    path = sinks.save_model(full, sinks.state_dir(spark, f"models/{name}"))
+                    path = sinks.save_model(full, sinks.output_dir(spark, f"models/{name}"))
                     results[name] = (full, seconds, path)
     return results, filled
 

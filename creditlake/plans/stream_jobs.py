@@ -13,14 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.plans import feed_jobs
-from creditlake.sources import sinks
+from creditlake.sources import readers, sinks
 from creditlake.streaming import feed_streams, latest
 
 FEED_FILE = f"{feed_jobs.FEED}.parquet"
 
 
+FILES_CONF = "spark.creditlake.stream.files"
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_streams.read_feed_stream(spark, data_dir, FEED_FILE, files_per_trigger=1)
+    """The feed as a stream of its files, whether the table is one file or a folder of files.
+
+    A batch takes up to ``spark.creditlake.stream.files`` files, 1,000 by default.
+    """
+    files = int(spark.conf.get(FILES_CONF, "1000"))
+    table = readers.table_path(data_dir, feed_jobs.FEED)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return feed_streams.read_feed_stream(spark, table, files_per_trigger=files)
+    return feed_streams.read_feed_stream(spark, data_dir, FEED_FILE, files_per_trigger=files)
 
 
 def streaming_application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +84,6 @@ def upsert_latest_applications(spark: SparkSession, data_dir: str, batches: int
     for b in order:
         latest.merge_latest(spark, feed.where(part == b), table)
     # A snapshot of the merged table: later merges rewrite its files.
-    return latest.read_latest(spark, table).checkpoint(eager=True)
+    snapshot = sinks.output_dir(spark, "latest_applications_snapshot")
+    latest.read_latest(spark, table).write.parquet(snapshot)
+    return spark.read.parquet(snapshot)

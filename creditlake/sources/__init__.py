@@ -6,7 +6,6 @@ from creditlake.sources.readers import (
     read_table,
     read_with_fallback,
     require_columns,
-    spread_partitions,
 )
 from creditlake.sources.sinks import (
     output_dir,
@@ -25,7 +24,6 @@ __all__ = [
     "read_with_fallback",
     "require_columns",
     "save_model",
-    "spread_partitions",
     "state_dir",
     "write_csv_report",
     "write_json_lines",

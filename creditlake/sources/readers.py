@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,32 +41,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A small input stored as one file or row group is read by a single task,
-    and everything before its first shuffle (parsing, partial aggregation,
-    writes) would then run on one core.  Large inputs have many partitions
-    and pass through unchanged.  Round-robin repartitioning sorts rows first,
-    so the spread is deterministic under retries.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def require_columns(columns: Sequence[str], required: Sequence[str] = spec.REQUIRED_COLS) -> None:
     """Raise one ``ValueError`` naming every required column that is absent."""
     present = set(columns)
     absent = [c for c in required if c not in present]
     if absent:
-        raise ValueError(f"Missing required columns: {absent}")
+        raise ValueError(f"the application feed lacks the columns {absent}")
 
 
 def _declared(df: DataFrame) -> DataFrame:
     """Cast the known columns to the declared types; extra columns pass through."""
     declared = {f.name: f.dataType for f in APPLICATION_SCHEMA.fields}
     return df.select(
-        [df[c].cast(declared[c]).alias(c) if c in declared else df[c] for c in df.columns]
+        [df[c].try_cast(declared[c]).alias(c) if c in declared else df[c] for c in df.columns]
     )
 
 
@@ -100,16 +88,18 @@ def read_with_fallback(
 ) -> tuple[DataFrame, str]:
     """Read the first readable source of an ordered list.
 
-    Returns the DataFrame and the path actually used.  A source that does not
-    exist or cannot be listed is skipped; a source that exists but lacks
+    Returns the DataFrame and the path actually used.  A source of
+    which no row can be read, for whatever reason, is skipped; a source that exists but lacks
     required columns is an error, not a reason to fall back.  When no source
     can be read, the last error is raised.
     """
     last_error: Exception | None = None
     for path in paths:
         try:
-            return read_applications(spark, path, fmt=fmt, required=required), path
-        except AnalysisException as err:
+            found = read_applications(spark, path, fmt=fmt, required=required)
+            found.limit(1).collect()
+            return found, path
+        except (PySparkException, Py4JJavaError) as err:
             last_error = err
     if last_error is None:
         raise ValueError("no source paths given")

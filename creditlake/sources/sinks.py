@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.creditlake.output.dir"
+STATE_CONF = "spark.creditlake.state.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -61,11 +62,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def state_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """The stable folder of state that later calls continue from.
 
-    Stream sinks and checkpoints, merged tables, appended measurements and
-    saved models live here.  State built from a ``source`` is kept per source,
-    so each source resumes where it left off.
+    Stream sinks and checkpoints, merged tables and appended measurements live here.
+    State built from a ``source`` is kept per source, so each source resumes where it
+    left off.  ``spark.creditlake.state.dir`` names a lasting folder, from which a
+    restarted application goes on; without it the state lasts as long as the application.
     """
     base, join = _app_root(spark)
+    base = spark.conf.get(STATE_CONF, None) or base
     if source is not None:
         name = f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
     return join(base, name)
@@ -100,17 +103,28 @@ def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> str
     whose size does not grow with the input (dashboard tables).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A CSV report written by :func:`write_csv_report`, read back with its schema.
+def publish_report(df: DataFrame, name: str, single_file: bool = False) -> DataFrame:
+    """Write a report as CSV and return its rows.
 
-    Text NULLs are written as empty fields, so an empty text cell reads back
-    as NULL (report tables never hold empty text).
+    The rows are computed once, into a Parquet copy that the CSV file is written from and
+    the result is read from, so text keeps its spaces, line breaks and empty cells.
     """
-    return spark.read.option("header", True).schema(schema).csv(path)
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(f"{path}-rows")
+    rows = df.sparkSession.read.schema(df.schema).parquet(f"{path}-rows")
+    write_csv_report(rows, path, single_file)
+    return rows
 
 
 def save_model(model, path: str) -> str:

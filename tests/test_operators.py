@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from creditlake.functions import columns
 from creditlake import spec
 from creditlake.functions import parse_decimal, poisson_weight
 from creditlake.functions.columns import POISSON_CUTOFFS
@@ -249,3 +250,33 @@ def test_row_ids_are_unique_and_stable(spark, small_dir):
 
 def test_spec_roles_cover_fifteen_fields():
     assert sorted(spec.DEFAULT_SPEC.features, key=lambda c: int(c[1:])) == spec.FEATURE_FIELDS
+
+
+def test_numbers_with_a_line_break_are_malformed(spark):
+    df = spark.createDataFrame([("202",), ("202\n",), ("202\r",), ("\n202",)], "A2 string")
+    assert [r[0] for r in df.select(columns.parse_decimal("A2")).collect()] == [202.0, None, None, None]
+
+
+def test_months_are_utc_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql("select timestamp'2025-02-01 03:00:00Z' as t").select(columns.utc_month("t").alias("m"))
+        assert df.select(F.unix_timestamp("m")).first()[0] == 1738368000  # 2025-02-01 00:00 UTC
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_training_frame_gives_one_forest_for_any_partitioning(spark, small_dir):
+    from creditlake.operators import modeling
+    from creditlake.plans import model_jobs
+
+    rows = model_jobs.model_rows(spark, small_dir)
+    train = rows.where("split = 'train' and target is not null")
+    scores = []
+    for partitions in (1, 5):
+        with model_jobs.fit_frame(train.repartition(partitions)) as frame:
+            model, _ = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS["random_forest"]()), frame)
+        scored = modeling.score(model, rows.where("split = 'test' and target is not null"))
+        scores.append(sorted((r.application_id, round(r.probability, 9)) for r in scored.collect()))
+    assert scores[0] == scores[1]

@@ -1,7 +1,9 @@
-"""Shared-folder lookup and scan spreading."""
+"""Shared-folder lookup, reports and fallback sources."""
 
 from __future__ import annotations
 
+import os
+
 from creditlake.sources import readers, sinks
 
 
@@ -48,11 +50,16 @@ def test_output_folders_are_fresh_per_call_and_state_is_stable():
     assert sinks.state_dir(session, "s", "/data/a") != sinks.state_dir(session, "s", "/data/b")
 
 
-def test_spreading_leaves_wide_inputs_alone(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert readers.spread_partitions(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = readers.spread_partitions(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_report_rows_keep_their_text(spark):
+    cells = [" padded ", "", None, 'say "hi", twice', "two\nlines", "back\\slash"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "id int, A13 string")
+    assert [r.A13 for r in sinks.publish_report(df, "text_report", single_file=True).orderBy("id").collect()] == cells
+
+
+def test_fallback_passes_over_any_unreadable_source(spark, small_dir, scratch_dir):
+    corrupt = os.path.join(scratch_dir, "corrupt.parquet")
+    with open(corrupt, "w") as file:
+        file.write("not parquet, on purpose")
+    good = readers.table_path(small_dir, "credit_applications")
+    _, used = readers.read_with_fallback(spark, ["hdfs://no-such-host.invalid/feed", corrupt, good])
+    assert used == good

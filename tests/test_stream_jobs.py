@@ -48,3 +48,21 @@ def test_merge_never_replaces_a_later_version(spark, scratch_dir):
     latest.merge_latest(spark, batch([(1, t1), (3, t1)]), table, num_buckets=4)
     got = {r.application_id: r.loaded_at for r in latest.read_latest(spark, table).collect()}
     assert got == {1: t2, 2: t1, 3: t1}
+
+
+def test_stream_of_a_folder_table_resumes_where_it_stopped(spark, small_dir, scratch_dir):
+    """A table of several files streams like one file, and files landing later are added once."""
+    feed = spark.read.parquet(os.path.join(small_dir, "credit_applications.parquet"))
+    table = os.path.join(scratch_dir, "credit_applications.parquet")
+    spark.conf.set("spark.creditlake.state.dir", os.path.join(scratch_dir, "state"))
+    try:
+        feed.where("application_id % 2 = 0").repartition(3).write.parquet(table)
+        first = stream_jobs.streaming_application_ingest(spark, scratch_dir).count()
+        assert first == feed.where("application_id % 2 = 0").count()
+        feed.where("application_id % 2 <> 0").repartition(2).write.mode("append").parquet(table)
+        streamed = stream_jobs.streaming_application_ingest(spark, scratch_dir)
+        assert streamed.count() == feed.count()
+        summary = stream_jobs.streaming_quality_summary(spark, scratch_dir).first()
+        assert summary == feed_jobs.quality_summary(spark, scratch_dir).select(*summary.asDict()).first()
+    finally:
+        spark.conf.unset("spark.creditlake.state.dir")
