@@ -87,19 +87,22 @@ class LicenceModel:
 def fit_licences(documents: DataFrame, sample: int = 2000) -> LicenceModel:
     """Train on the notices and on at most ``sample`` paragraphs of the corpus as unknown ones.
 
-    A document gives one paragraph, cut to 2,000 characters.
-    Those that hold most of a notice are left out.  Every fifth example
-    is held out to set the temperature.
+    A document gives one paragraph, cut to 2,000 characters.  A hash deals the paragraphs
+    over ``sample`` slots, each of which keeps one.  Those that hold most of a notice are
+    left out.  Every fifth example is held out to set the temperature.
     """
     paragraphs = F.split("text", "\n")
     chosen = F.get(paragraphs, F.pmod(F.xxhash64("text"), F.size(paragraphs)).cast("int"))
     rows = (
         documents.where("text is not null")
         .select(F.substring(chosen, 1, 2000).alias("p"))
-        .orderBy(F.xxhash64("p"), "p")
-        .limit(sample)
+        # Slots bound what each task shuffles, and what reaches the driver, by ``sample`` rows.
+        .groupBy(F.pmod(F.xxhash64("p"), F.lit(sample)).alias("slot"))
+        .agg(F.min(F.struct(F.xxhash64(F.lit(1), "p"), "p")).alias("first"))
+        .select("slot", "first.p")
         .collect()
     )
+    rows.sort()
     grams = {f: [set(ngrams(_words(n))) for n in notices] for f, notices in NOTICES.items()}
     examples = [(_words(r.p), UNKNOWN) for r in rows if max(_similarity(_words(r.p), grams[f]) for f in FAMILIES) < 0.5]
     for family, notices in NOTICES.items():
