@@ -2,9 +2,9 @@
 
 The gap between two lines ends a chunk if a hash of the lines beside it says so, so equal
 passages are cut alike wherever they stand.  Chunks that occur more than once are
-compared byte for byte, and all but the first occurrence are removed.  A cut can join a
-passage's edge to foreign lines, so two independent rules cut every document and a line goes
-if it lies in a repeated chunk of either.
+compared byte for byte, and all but the first occurrence are removed.  A missing cut can join a
+passage's edge to foreign lines, so two opposite rules cut every document: the edge that one
+leaves open is cut by the other.  A line goes if it lies in a repeated chunk of either.
 """
 
 from __future__ import annotations
@@ -14,23 +14,31 @@ from pyspark.sql import functions as F
 
 from creditlake.llm.storage import stored
 
-RULES = 2
+RULES = (0, 1)
 KEY = ["own_id", "text_hash"]
 
 
-def _cut(hashes: Column, at: Column, rule: Column) -> Column:
-    """Whether a chunk starts at line ``at``: a hash of the line before or of the line itself decides."""
-    before = F.xxhash64(rule, F.get(hashes, at - 1))
-    behind = F.xxhash64(rule, F.lit("next"), F.get(hashes, at))
-    return (at == 0) | (F.pmod(before, F.lit(2)) == 0) | (F.pmod(behind, F.lit(2)) == 0)
+def _cut(hashes: Column, sizes: Column, at: Column, rule: Column, min_chars: int) -> Column:
+    """Whether a chunk starts at line ``at``.
+
+    One bit of the line before and one of the line itself are compared with the rule.  A line
+    that is long enough to be removed alone always makes its own chunk.
+    """
+    before = F.pmod(F.xxhash64(F.lit("end"), F.get(hashes, at - 1)), F.lit(2)) == rule
+    behind = F.pmod(F.xxhash64(F.lit("start"), F.get(hashes, at)), F.lit(2)) == rule
+    long = F.greatest(F.get(sizes, at - 1), F.get(sizes, at)) >= min_chars
+    return (at == 0) | before | behind | long
 
 
-def line_chunks(documents: DataFrame) -> DataFrame:
+def line_chunks(documents: DataFrame, min_chars: int) -> DataFrame:
     """Chunks (text key, rule, first, lengths, h1, h2) with the length of each of their lines."""
     lines = F.split("text", "\n")
     own = documents.select(*KEY, F.transform(lines, F.length).alias("sizes"), F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"))
-    ruled = own.withColumn("rule", F.explode(F.sequence(F.lit(1), F.lit(RULES))))
-    starts = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: _cut(F.col("hashes"), i, F.col("rule")))
+    ruled = own.withColumn("rule", F.explode(F.array(*map(F.lit, RULES))))
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size("hashes") - 1),
+        lambda i: _cut(F.col("hashes"), F.col("sizes"), i, F.col("rule"), min_chars),
+    )
     first, end = F.col("first"), F.coalesce(F.get("starts", F.col("i") + 1), F.size("hashes"))
     return (
         ruled.withColumn("starts", starts)
@@ -45,7 +53,7 @@ def line_chunks(documents: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Lines to remove, as (text key, lines) with the numbers of the lines."""
-    chunks = line_chunks(documents)
+    chunks = line_chunks(documents, min_chars)
     ids = ["rule", "h1", "h2"]
     place = F.struct(*KEY, "first")
     repeated = stored(

@@ -113,6 +113,25 @@ def test_shared_passages_stay_once(spark):
     assert found[21].text is None and found[22].text == "" and found[None].text == "alone"
 
 
+def test_long_shared_passages_go_wherever_they_stand(spark):
+    """One long line, and ten short ones, between lines that differ in every document."""
+    draw = random.Random(5)
+    passages = [[sentence(draw, 60)] for _ in range(40)] + [[sentence(draw, 6) for _ in range(10)] for _ in range(40)]
+    rows = []
+    for copy in range(2):
+        for number, passage in enumerate(passages):
+            own = [f"own line {copy} {number} {i} {sentence(draw, 5)}" for i in range(4)]
+            rows.append((100 * copy + number, "\n".join([*own[:2], *passage, *own[2:]])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = {r.doc_id: r for r in lines.remove_repeated_passages(docs).collect()}
+    for doc_id, text in rows[: len(passages)]:
+        assert left[doc_id].text == text
+    for number, passage in enumerate(passages):
+        kept = left[100 + number].text.split("\n")
+        assert all(line in kept for line in rows[len(passages) + number][1].split("\n") if line.startswith("own"))
+        assert len(set(kept) & set(passage)) <= len(passage) // 4
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(5)
     rows = [(i, "big" if i % 3 else draw.choice(["a", "b", None]), sentence(draw, draw.randint(0, 90)), 1) for i in range(400)]
