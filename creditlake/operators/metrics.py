@@ -14,6 +14,8 @@ zero counts and NULL rates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,20 +139,36 @@ def exact_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "target
     )
 
 
+#: Steps of a binary search over the bin edges; their sum is the number of edges.
+EDGE_STEPS = [512, 256, 128, 64, 32, 16, 8, 4, 2, 1]
+
+
 def binned_auc(scored: DataFrame, by: Sequence[str] = GROUP, label: str = "target",
-               probability: str = "probability", num_bins: int = 1000) -> DataFrame:
-    """Approximate ROC AUC from a fixed histogram of probabilities.
+               probability: str = "probability") -> DataFrame:
+    """Approximate ROC AUC from a histogram of about a thousand bins per group.
 
-    Probabilities are clamped to [0, 1] and cut into ``num_bins`` equal bins;
-    scores sharing a bin count as tied.  The per-group table has at most
-    ``num_bins`` rows, so the ranking window is bounded whatever the data
-    size.  NULL when either class is absent.
+    Bin edges are approximate quantiles of the group's own scores, so a bin holds about a
+    thousandth of the rows between two edges however the scores are spread; scores sharing a
+    bin count as tied, which moves the AUC by about 0.001 at most.  The ranking window
+    runs over bins, so it is bounded whatever the data size.  NULL when either class is absent.
     """
     y, s = F.col(label), F.col(probability)
     used = y.isNotNull() & s.isNotNull()
-    b = F.least(F.greatest(F.floor(F.round(s * F.lit(num_bins), 6)), F.lit(0)), F.lit(num_bins - 1))
+    count = sum(EDGE_STEPS)
+    shares = [(i + 1) / (count + 1) for i in range(count)]
+    edges = scored.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(
+        F.percentile_approx(F.when(used, s), shares, 10_000).alias("_edges")
+    )
+    same_group = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by])
+    # The number of edges below the score.
+    b = F.aggregate(
+        F.array(*map(F.lit, EDGE_STEPS)),
+        F.lit(0),
+        lambda at, step: F.when(F.get("_edges", at + step - 1) < s, at + step).otherwise(at),
+    )
     hist = (
-        scored.withColumn("_bin", b)
+        scored.join(edges, same_group)
+        .withColumn("_bin", b)
         .groupBy(*by, "_bin")
         .agg(F.count_if(used & (y == 1)).alias("_p"), F.count_if(used & (y == 0)).alias("_n"))
     )

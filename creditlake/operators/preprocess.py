@@ -22,6 +22,7 @@ from creditlake.functions import score_bucket
 from creditlake.operators.ordering import running_total
 
 MISSING_LEVEL = "missing"
+BROADCAST_LEVELS = 100_000
 
 
 def model_input(rows: DataFrame) -> DataFrame:
@@ -51,6 +52,16 @@ def fit_means(train: DataFrame, cols: Sequence[str] = spec.MODEL_NUMERIC_COLS) -
     return {c: row[c] for c in cols}
 
 
+def fill_empty_columns(train: DataFrame, cols: Sequence[str] = spec.MODEL_NUMERIC_COLS) -> DataFrame:
+    """Training rows with 0 in every column that has no training value at all.
+
+    Such a column has no mean to impute, so models read it as 0 everywhere.
+    """
+    counts = train.agg(*[F.count(c).alias(c) for c in cols]).first()
+    empty = [c for c in cols if not counts[c]]
+    return train.fillna(0.0, subset=empty) if empty else train
+
+
 def fill_values(df: DataFrame, fills: dict, suffix: str = "") -> DataFrame:
     """Each column's value, or its fill value when NULL; a None fill leaves NULL."""
     out = {}
@@ -76,7 +87,7 @@ def fit_exact_medians(train: DataFrame, cols: Sequence[str] = spec.NUMERIC_COLS)
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
     picked = (
-        ranked.join(totals, "column_name")
+        ranked.join(F.broadcast(totals), "column_name")  # one row per column
         .where(
             ((F.col("_cum") - F.col("_n") < lo) & (lo <= F.col("_cum")))
             | ((F.col("_cum") - F.col("_n") < hi) & (hi <= F.col("_cum")))
@@ -130,8 +141,11 @@ def aligned_dummies(filled: DataFrame, levels: DataFrame, key: str = spec.KEY_CO
 
     A long form of one 0/1 dummy per training level: the dummy of
     ``hot_level`` is 1 and every other is 0.  Levels are a small table of
-    distinct training values joined on (column, level).
+    distinct training values joined on (column, level).  A few levels hold most rows, so
+    levels are broadcast while there are at most ``BROADCAST_LEVELS``.
     """
+    if levels.count() <= BROADCAST_LEVELS:
+        levels = F.broadcast(levels)
     long = filled.select(key, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [key], list(cols), "column_name", "value"
     )

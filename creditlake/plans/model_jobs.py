@@ -109,7 +109,9 @@ def aligned_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model row and categorical column, the hot training level (NULL if unseen)."""
     rows = model_rows(spark, data_dir)
     filled = preprocess.fill_values(rows, preprocess.fit_modes(_train(rows)))
-    levels = preprocess.training_levels(_train(filled))
+    path = sinks.output_dir(spark, "training_levels")
+    preprocess.training_levels(_train(filled)).write.parquet(path)
+    levels = spark.read.parquet(path)
     return preprocess.aligned_dummies(filled, levels)
 
 
@@ -154,7 +156,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = model_rows(spark, data_dir)
     with persisted(_train(rows)) as train:
-        prep = preprocess.preprocess_pipeline().fit(train)
+        prep = preprocess.preprocess_pipeline().fit(preprocess.fill_empty_columns(train))
     return prep.transform(rows).select(KEY, "split", vector_to_array(F.col("features")).alias("features"))
 
 
@@ -169,7 +171,8 @@ def preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     with fit_frame(_train(rows)) as train:
-        model, seconds = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
+        train = preprocess.fill_empty_columns(train)
+        model, _ = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
     path = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
     held_out = rows.where(F.col("split").isin("validation", "test") & F.col("target").isNotNull())
     reloaded = modeling.load_pipeline(path)
@@ -205,6 +208,7 @@ def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), pa
     """
     results, table = {}, []
     with fit_frame(_folded_training(rows)) as train:
+        train = preprocess.fill_empty_columns(train)
         for name in names:
             cv_model, points, avg, seconds = modeling.cross_validate(modeling.TUNINGS[name], train, parallelism=parallelism)
             path = sinks.save_model(cv_model.bestModel, sinks.output_dir(spark, f"models/spark_{name}"))

@@ -70,10 +70,11 @@ def read_applications(
     read with a header and every column as text, so no value is inferred.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        files = spark.read.option("header", True).option("escape", '"')
+        header = files.csv(path).columns
         require_columns(header, required)
         text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        raw = spark.read.option("header", True).schema(text_schema).csv(path)
+        raw = files.schema(text_schema).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
         require_columns(raw.columns, required)

@@ -13,7 +13,7 @@ from creditlake.functions import columns
 from creditlake import spec
 from creditlake.functions import parse_decimal, poisson_weight
 from creditlake.functions.columns import POISSON_CUTOFFS
-from creditlake.operators import features, ingest, metrics, sampling, scaling, selection
+from creditlake.operators import features, ingest, metrics, preprocess, sampling, scaling, selection
 from creditlake.sources import readers
 
 TEXT = ", ".join(f"A{i} string" for i in range(1, 17))
@@ -163,6 +163,24 @@ def test_auc_edge_cases(spark):
         assert binned == want
 
 
+def test_binned_auc_of_crowded_scores(spark):
+    """Nearly all scores lie below 0.001, and positives are rare."""
+    rnd = random.Random(9)
+    rows = [(1, int(rnd.random() < 0.02), rnd.random() ** 4 / 1000, None) for _ in range(6000)]
+    rows = [(g, t, p * (3 if t else 1), x) for g, t, p, x in rows] + [(1, 0, 0.9, None), (1, None, 0.2, None), (1, 1, None, None)]
+    rows += [(None, t, p, x) for _, t, p, x in rows[:500]]
+    by_group = {r.g: r.auc for r in metrics.exact_auc(_scored(spark, rows), by=["g"]).collect()}
+    binned = {r.g: r.auc for r in metrics.binned_auc(_scored(spark, rows), by=["g"]).collect()}
+    assert binned.keys() == by_group.keys() == {1, None}
+    assert all(binned[g] == pytest.approx(by_group[g], abs=0.005) for g in binned)
+
+
+def test_column_without_training_values_reads_as_zero(spark):
+    train = spark.createDataFrame([(1.0, None), (None, None)], "a double, b double")
+    filled = preprocess.fill_empty_columns(train, ["a", "b"]).collect()
+    assert [(r.a, r.b) for r in filled] == [(1.0, 0.0), (None, 0.0)]
+
+
 def test_confusion_rates_and_profit(spark):
     rows = [(1, 1, None, 1.0)] * 45 + [(1, 0, None, 1.0)] * 7 + [(1, 0, None, 0.0)] * 48 + [(1, 1, None, 0.0)] * 2
     rows += [(1, None, None, 1.0), (1, 1, None, None)]
