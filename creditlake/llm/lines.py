@@ -1,119 +1,113 @@
-"""Remove passages that documents share, by content-defined chunks of lines.
+"""Remove passages that documents share, found by windows of whole lines.
 
-The gap between two lines ends a chunk if a hash of the lines beside it says so, so equal
-passages are cut alike wherever they stand.  Chunks that occur more than once are
-compared byte for byte, and all but the first occurrence are removed.  A missing cut can join a
-passage's edge to foreign lines, so two opposite rules cut every document: the edge that one
-leaves open is cut by the other.  A line goes if it lies in a repeated chunk of either.
+From every line starts the shortest run of lines with ``min_chars`` characters, and at every
+line ends one.  Where a run stands depends on nothing outside it, so equal passages hold equal
+runs whatever surrounds them, and the two kinds together cover a passage up to both edges.
+Runs are named by their SHA-256 digest, and all but the first occurrence of each are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.llm.storage import stored
 
-RULES = (0, 1)
 KEY = ["own_id", "text_hash"]
 
 
-def _cut(hashes: Column, sizes: Column, at: Column, rule: Column, min_chars: int) -> Column:
-    """Whether a chunk starts at line ``at``.
+def _runs(text: Column, min_chars: int, single: bool = True) -> Column:
+    """For each line the shortest run from it on with ``min_chars`` characters, line breaks not counted.
 
-    One bit of the line before and one of the line itself are compared with the rule.  A line
-    that is long enough to be removed alone always makes its own chunk.
+    Blank lines have an empty text, and the last lines, after which too little follows, have none.
+    Without ``single``, lines that are long enough alone have an empty text too.
     """
-    before = F.pmod(F.xxhash64(F.lit("end"), F.get(hashes, at - 1)), F.lit(2)) == rule
-    behind = F.pmod(F.xxhash64(F.lit("start"), F.get(hashes, at)), F.lit(2)) == rule
-    long = F.greatest(F.get(sizes, at - 1), F.get(sizes, at)) >= min_chars
-    return (at == 0) | before | behind | long
-
-
-def line_chunks(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Chunks (text key, rule, first, lengths, h1, h2) with the length of each of their lines."""
-    lines = F.split("text", "\n")
-    own = documents.select(*KEY, F.transform(lines, F.length).alias("sizes"), F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"))
-    ruled = own.withColumn("rule", F.explode(F.array(*map(F.lit, RULES))))
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("hashes") - 1),
-        lambda i: _cut(F.col("hashes"), F.col("sizes"), i, F.col("rule"), min_chars),
+    run = rf"[^\n](?:\n*+[^\n]){{{min_chars - 1}}}+[^\n]*+"
+    skipped = r"\n" if single else rf"\n|[^\n]{{{min_chars}}}"
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:(?={skipped})|(?=({run})))[^\n]*+\n?"), F.lit(1))
+
+
+def _breaks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
+def line_runs(documents: DataFrame, min_chars: int) -> DataFrame:
+    """Runs of lines (text key, first, last, backward, digest) with the numbers of their outer lines."""
+    span = F.col("at") + _breaks(F.col("run"))
+    digest = F.unhex(F.sha2("run", 256)).alias("digest")
+    onward = (
+        documents.select(*KEY, F.posexplode(_runs(F.col("text"), min_chars)).alias("at", "run"))
+        .where("run <> ''")
+        .select(*KEY, F.col("at").alias("first"), span.alias("last"), F.lit(False).alias("backward"), digest)
     )
-    first, end = F.col("first"), F.coalesce(F.get("starts", F.col("i") + 1), F.size("hashes"))
-    return (
-        ruled.withColumn("starts", starts)
-        .select("*", F.posexplode("starts").alias("i", "first"))
-        .withColumn("chunk", F.slice("hashes", first + 1, end - first))
-        .select(
-            *KEY, "rule", "first", F.slice("sizes", first + 1, end - first).alias("lengths"),
-            F.xxhash64("rule", "chunk").alias("h1"), F.xxhash64(F.lit("2"), "chunk").alias("h2"),
-        )
+    # A single line that is long enough is found above already.
+    end = _breaks(F.col("text")).alias("end")
+    backward = (
+        documents.select(*KEY, end, F.posexplode(_runs(F.reverse("text"), min_chars, single=False)).alias("at", "run"))
+        .where("run <> ''")
+        .select(*KEY, (F.col("end") - span).alias("first"), (F.col("end") - F.col("at")).alias("last"), F.lit(True).alias("backward"), digest)
     )
+    return onward.unionByName(backward)
 
 
 def repeated_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Lines to remove, as (text key, lines) with the numbers of the lines."""
-    chunks = line_chunks(documents, min_chars)
-    ids = ["rule", "h1", "h2"]
+    """Lines to remove, as (text key, removed_lines) with the numbers of the lines in order."""
+    runs = stored(line_runs(documents, min_chars), "line_runs")
+    ids = ["backward", "digest"]
     place = F.struct(*KEY, "first")
     repeated = stored(
-        chunks.groupBy(*ids).agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1"), "repeated_chunks"
-    )
-    copies = stored(
-        chunks.join(repeated, ids).withColumn("is_kept", place == F.col("kept")).drop("kept", "n"), "chunk_copies"
+        runs.groupBy(*ids).agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "repeated_runs"
     )
-    differing = stored(_differing_chunks(documents, copies), "differing_chunks")
-    lines = (
-        copies.where("not is_kept")
-        .join(differing, ids, "left_anti")
-        .select(*KEY, "first", F.posexplode("lengths").alias("i", "length"))
-        .select(*KEY, (F.col("first") + F.col("i")).alias("line"), "length")
-        .distinct()
-    )
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
-    shared = F.sum("length").over(Window.partitionBy(*KEY, "run"))
     return (
-        lines.withColumn("run", run)
-        .withColumn("shared", shared)
-        .where(F.col("shared") >= min_chars)
+        runs.join(repeated, ids)
+        .where(place != F.col("kept"))
+        .select(*KEY, F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy(*KEY)
-        .agg(F.collect_list("line").alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )
 
 
-def _differing_chunks(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """Chunks (rule, h1, h2) of equal hashes that are not the same bytes everywhere."""
-    span = F.struct("rule", "h1", "h2", "first", F.size("lengths").alias("n"))
-    spans = copies.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
-    text = F.array_join(F.slice(F.split("text", "\n"), F.col("s.first") + 1, F.col("s.n")), "\n")
-    return (
-        documents.select(*KEY, "text")
-        .join(spans, KEY)
-        .select("text", F.explode("spans").alias("s"))
-        .groupBy("s.rule", "s.h1", "s.h2")
-        .agg(F.min(text).alias("low"), F.max(text).alias("high"))
-        .where("low <> high")
-        .select("rule", "h1", "h2")
-    )
+def _with_blank_lines(numbers: Column, lines: Column) -> Column:
+    """``numbers`` and those of blank lines that have nothing but removed lines around them."""
+
+    def upto_next(line: Column, i: Column) -> Column:
+        after = F.coalesce(F.get(numbers, i + 1), line + 1)
+        between = F.array_join(F.slice(lines, line + 2, after - line - 1), "")
+        return F.when(between == "", F.sequence(line, after - 1)).otherwise(F.array(line))
+
+    return F.flatten(F.transform(numbers, upto_next))
+
+
+def _without(text: Column, numbers: Column) -> Column:
+    """The ``text`` left without the lines ``numbers``, and how many lines were ``removed``."""
+
+    def rest(lines: Column) -> Column:
+        gone = _with_blank_lines(numbers, lines)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        left = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+        return F.struct(left.alias("text"), F.size(gone).alias("removed"))
+
+    # As the argument of a function the text is split once, not once for every line.
+    return F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0))
 
 
 def remove_repeated_passages(documents: DataFrame, min_chars: int = 160) -> DataFrame:
     """Documents (doc_id, text, any other columns) without passages that stand elsewhere too.
 
-    The first occurrence stays, in order of doc_id (NULL first) and line.  Shared lines go
-    only where at least ``min_chars`` characters of them follow each other, so a heading or
-    licence line that many documents have stays.  ``removed`` counts the lines taken
-    from a row.  NULL text stays NULL, a copy of a whole text becomes empty, and rows of
-    equal doc_id and text are treated as one document.
+    A passage is a run of whole lines with at least ``min_chars`` characters, so a heading or
+    licence line that many documents have stays.  Its first occurrence stays, in order of
+    doc_id (NULL first) and line; every other one goes as a whole.  ``removed`` counts the
+    lines taken from a row, with the blank lines between them.  NULL text stays NULL, a copy of
+    a whole text becomes empty but for lines at its ends that are blank, and rows of equal
+    doc_id and text are treated as one document.
     """
     own = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
     keyed = documents.withColumns({KEY[0]: own, KEY[1]: F.xxhash64("text")})
     found = repeated_lines(keyed.where("text is not null").select(*KEY, "text"), min_chars)
-    numbers = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(numbers, i))
-    text = F.when(F.size(numbers) == 0, F.col("text")).otherwise(F.array_join(rest, "\n"))
+    rest = _without(F.col("text"), F.col("removed_lines"))
     return (
         keyed.join(found, KEY, "left")
-        .withColumns({"text": text, "removed": F.size(numbers)})
+        .withColumn("rest", F.when(F.col("removed_lines").isNotNull(), rest))
+        .withColumns({"text": F.coalesce("rest.text", "text"), "removed": F.coalesce("rest.removed", F.lit(0))})
         .select(*[c for c in documents.columns if c != "removed"], "removed")
     )

@@ -132,6 +132,46 @@ def test_long_shared_passages_go_wherever_they_stand(spark):
         assert len(set(kept) & set(passage)) <= len(passage) // 4
 
 
+def passages_by_force(texts: list[str], min_chars: int) -> list[list[str]]:
+    """The lines left, without blank ones, when runs of lines that stand earlier too are removed."""
+    seen, left = set(), []
+    for text in texts:
+        own, gone = text.split("\n"), set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = tuple(own[a:b])
+                if sum(map(len, run)) >= min_chars:
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
+        left.append([x for i, x in enumerate(own) if x and i not in gone])
+    return left
+
+
+def test_short_shared_passages_leave_nothing(spark):
+    """Two and three short lines between short lines that differ in every document."""
+    draw = random.Random(8)
+    line = lambda n: "".join(draw.choices("abcdefgh é", k=n - 2)) + "x."
+    passages = [[line(150), line(150)] for _ in range(40)] + [[line(100), line(100), line(100)] for _ in range(40)]
+    passages += [[line(90), "", line(90), line(3)], [line(200), "", "", line(200)], [line(80), line(79)], [line(80), line(80)]]
+    texts = []
+    for _ in range(3):
+        texts += ["\n".join([line(40), line(50), *p, line(60), line(30)]) for p in passages]
+    # Each of these shares one part with one text and the next part with another.
+    texts += ["\n".join([*passages[i][:2], *passages[i + 40][:2], line(20)]) for i in range(10)]
+    texts += ["\n".join([passages[i][1], *passages[i + 40], line(20)]) for i in range(10)]
+    texts += ["\n".join([line(70)] * 6), "\n" * 400, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in lines.remove_repeated_passages(docs).collect()}
+    for i, expected in enumerate(passages_by_force(texts, 160)):
+        assert [x for x in found[i].text.split("\n") if x] == expected
+        assert found[i].removed == len(texts[i].split("\n")) - len(found[i].text.split("\n"))
+    for copy in (1, 2):
+        for n, passage in enumerate(passages):
+            left = found[copy * len(passages) + n]
+            assert left.removed == (0 if n == len(passages) - 2 else len(passage))
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(5)
     rows = [(i, "big" if i % 3 else draw.choice(["a", "b", None]), sentence(draw, draw.randint(0, 90)), 1) for i in range(400)]
