@@ -19,34 +19,77 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[\w+.-]*\w")
 UNKNOWN = "unknown"
 CONFIRMED = 0.75
+GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+CC = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+
+
+def _gnu(short: str, version: str) -> list[str]:
+    """Usual notices of a GNU licence."""
+    name, number = GNU[short], version.removesuffix(".0")
+    return [
+        f"This work is licensed under the {name}, version {number}.",
+        f"under the terms of the {name} as published by the Free Software Foundation, version {number}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+        f"by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+        *(f"SPDX-License-Identifier: {short}-{version}{end}" for end in ("", "-only", "-or-later")),
+    ]
+
+
+def _creative_commons(parts: str, version: str) -> list[str]:
+    """Usual notices of a Creative Commons licence."""
+    name = "-".join(CC[p] for p in parts.split("-"))
+    kind = "International" if version == "4.0" else "Unported"
+    return [
+        f"CC {parts} {version}",
+        f"Licensed under CC {parts} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {kind} License.",
+        f"SPDX-License-Identifier: CC-{parts}-{version}",
+    ]
+
+
 #: Usual notices of each licence family, and notices that grant no licence.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "SPDX-License-Identifier: MIT",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, version 3",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
     ],
+    "CC0-1.0": [
+        "Released under CC0 1.0.",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    **{f"{n}-{v}": _gnu(n, v) for n, v in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
+    **{
+        f"CC-{parts}-{v}": _creative_commons(parts, v)
+        for parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for v in ("3.0", "4.0")
+    },
     UNKNOWN: [
         "All rights reserved.",
         "The licence of this text is not known.",
@@ -59,6 +102,24 @@ FAMILIES = list(NOTICES)
 FOUND = "array<struct<paragraph:int,family:string,probability:double,similarity:double,confirmed:boolean,text:string>>"
 
 
+#: What tells alike licences apart: the kind of GNU licence, the parts of a Creative Commons one, and versions.
+KIND = re.compile(r"\b(lesser general|lgpl|affero|agpl)|\b(?:by|attribution)((?:-(?:sa|nc|nd|sharealike|noncommercial|noderivatives|noderivs))*)\b")
+VERSION = re.compile(r"(?:version|license|apache|gpl|mpl|cc0|v|\b(?:by|attribution)(?:-[a-z]+)*)[ -]?(\d(?:\.\d)?)(?!\d)")
+SAME = {"lesser general": "lgpl", "affero": "agpl", "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd"}
+
+
+def _marks(text: str) -> tuple[set[str], set[str]]:
+    """Kinds and versions of the licences that words in lower case name, each in one spelling."""
+    names = [x for gnu, parts in KIND.findall(text) for x in (gnu, *parts.split("-")) if x]
+    return {SAME.get(n, n) for n in names}, {v.removesuffix(".0") for v in VERSION.findall(text)}
+
+
+def _fits(family: str, marks: tuple[set[str], set[str]]) -> bool:
+    """Whether a text with these marks can grant the licence: its version is named, and its kind alone."""
+    kinds, versions = _marks(family.lower())
+    return kinds == marks[0] and versions <= marks[1]
+
+
 def ngrams(words: list[str]) -> list[str]:
     """Words, word pairs and word triples."""
     return [" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
@@ -111,7 +172,7 @@ def fit_licences(documents: DataFrame, sample: int = 2000) -> LicenceModel:
             examples += [(words[:i] + words[i + 1 :], family) for i in range(len(words)) if len(words) > 4]
             examples += [([*around, *words, *around[::-1]], family) for around, _ in examples[:20]]
             # Few words of a notice are no notice.
-            examples += [(words[i : i + 2], UNKNOWN) for i in range(0, len(words) - 1, 2)]
+            examples += [(words[i : i + 2], UNKNOWN) for i in range(0, len(words) - 1, 2) if len(words) > 4]
     names = sorted(set().union(*(g for own in grams.values() for g in own)))
     number = {g: i for i, g in enumerate(names)}
     x = np.zeros((len(examples), len(names) + 1))
@@ -122,8 +183,9 @@ def fit_licences(documents: DataFrame, sample: int = 2000) -> LicenceModel:
     held = np.arange(len(examples)) % 5 == 0
     weights = np.zeros((x.shape[1], len(FAMILIES)))
     step = np.zeros_like(weights)
+    seen, truth = x[~held], y[~held]
     for _ in range(300):
-        step = 0.9 * step + x[~held].T @ (y[~held] - _softmax(x[~held] @ weights)) / (~held).sum() - 1e-4 * weights
+        step = 0.9 * step + seen.T @ (truth - _softmax(seen @ weights)) / len(seen) - 1e-4 * weights
         weights = weights + 0.5 * step
     loss = lambda t: -np.log((_softmax(x[held] @ weights / t) * y[held]).sum(axis=1) + 1e-12).mean()
     temperature = min(np.geomspace(0.25, 4, 33), key=loss)
@@ -144,12 +206,14 @@ def _similarity(words: list[str], notices: list[set[str]]) -> float:
 def licence_notices(model: LicenceModel, text: Column) -> Column:
     """The paragraphs (lines) of ``text`` that the model takes for a licence notice, in order.
 
-    Each has its number from 0, family, probability, similarity to the nearest notice of
+    A notice that is wrapped over several lines is one paragraph.  Each has the number of its
+    first line from 0, family, probability, similarity to the nearest notice of
     the family, whether that confirms it, and its text.  NULL and empty texts have none.
     """
     grams = {f: [set(ngrams(_words(n))) for n in notices] for f, notices in NOTICES.items()}
     # Without any of these a paragraph cannot hold most of a notice.
-    telling = {w for f, notices in NOTICES.items() if f != UNKNOWN for n in notices for w in _words(n) if len(w) > 4 or w == "mit"}
+    known = [_words(n) for f, notices in NOTICES.items() if f != UNKNOWN for n in notices]
+    telling = {w for words in known for w in words if len(w) > 4 or w == max(words, key=len)} | {"mit"}
 
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array) -> pa.Array:
@@ -172,24 +236,49 @@ _FOUND_ARROW = pa.list_(
 )
 
 
+LONGEST = max(len(_words(n)) for notices in NOTICES.values() for n in notices)
+
+
+def _judged(words: list[str], model: LicenceModel, grams: dict) -> tuple[str, float, float, bool]:
+    """Family, probability, similarity and confirmation of the likeliest licence."""
+    chance = model.probabilities(words)
+    order = [FAMILIES[i] for i in np.argsort(-chance, kind="stable")]
+    likely = order[: order.index(UNKNOWN)]
+    if not likely:
+        return UNKNOWN, float(chance.max()), 0.0, False
+    marks = _marks(" ".join(words))
+    family = next((f for f in likely if _fits(f, marks)), likely[0])
+    alike = _similarity(words, grams[family])
+    return family, float(chance[FAMILIES.index(family)]), alike, alike >= CONFIRMED and _fits(family, marks)
+
+
 def _found(text: str, model: LicenceModel, grams: dict, telling: set[str]) -> list[dict]:
     out = []
-    for i, paragraph in enumerate(text.split("\n")):
-        words = _words(paragraph)
-        if telling.isdisjoint(words):
+    lines = text.split("\n")
+    done = 0
+    for i, line in enumerate(lines):
+        words = _words(line)
+        if i < done or telling.isdisjoint(words):
             continue
-        chance = model.probabilities(words)
-        best = int(chance.argmax())
-        if FAMILIES[best] != UNKNOWN:
-            alike = _similarity(words, grams[FAMILIES[best]])
+        best, end = _judged(words, model, grams), i + 1
+        # A notice may go on in the next lines; the lines that hold most of it count.
+        j = i + 1
+        while j < len(lines) and len(words) < LONGEST and (more := _words(lines[j])) and len(more) < LONGEST:
+            words, j = words + more, j + 1
+            longer = _judged(words, model, grams)
+            if longer[3] and (not best[3] or longer[0] == best[0] and longer[2] > best[2]):
+                best, end = longer, j
+        family, probability, alike, confirmed = best
+        if family != UNKNOWN:
+            done = end
             out.append(
                 {
                     "paragraph": i,
-                    "family": FAMILIES[best],
-                    "probability": float(chance[best]),
+                    "family": family,
+                    "probability": probability,
                     "similarity": alike,
-                    "confirmed": alike >= CONFIRMED,
-                    "text": paragraph,
+                    "confirmed": confirmed,
+                    "text": "\n".join(lines[i:end]),
                 }
             )
     return out

@@ -85,6 +85,30 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family, r.confirmed) for r in found] == [(0, 1, "MIT", True), (4, 0, "Apache-2.0", True)]
 
 
+def test_licence_versions_kinds_and_wrapped_notices(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+        "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    )
+    texts = {
+        header.format("General Public License", 3): "GPL-3.0",
+        header.format("General Public License", 2): "GPL-2.0",
+        header.format("Lesser General Public License", 3): "LGPL-3.0",
+        header.format("Affero General Public License", 3): "AGPL-3.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "CC BY 4.0": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+    }
+    docs = spark.createDataFrame([(i, f"The river runs.\n{t}\n\nBirds sing.") for i, t in enumerate(texts)], "doc_id bigint, text string")
+    model = licences.fit_licences(docs)
+    found = docs.select("doc_id", F.inline(licences.licence_notices(model, F.col("text")))).orderBy("doc_id", "paragraph").collect()
+    expected = [(i, 1, family, True, text) for i, (text, family) in enumerate(texts.items())]
+    assert [(r.doc_id, r.paragraph, r.family, r.confirmed, r.text) for r in found] == expected
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
