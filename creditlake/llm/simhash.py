@@ -97,8 +97,8 @@ def one_per_group(documents: DataFrame, shingle: int = 4, max_distance: int = 4)
 def near_pairs(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links (a, b) that join all fingerprints at most ``max_distance`` bits apart.
 
-    Fingerprints that meet at a value are all within the distance of each other, so a chain
-    links them as well as all pairs would, and each task links its chains to their smallest
+    Fingerprints that meet at a value are all within the distance of the one that is nearest to
+    it, so links to that one join them as well as all pairs would, and each task links its chains to their smallest
     fingerprint.  The number of leading bits follows the
     number of fingerprints, which keeps the buckets' size steady as data grows.
     """
@@ -169,11 +169,14 @@ def _meetings(values: np.ndarray, left: np.ndarray, bits: int, max_distance: int
     chosen = np.unique(np.concatenate([rows[1:][same], rows[:-1][same]])).astype(np.int64)
     # Only these are matched by their exact values.
     where, met = variants(chosen)
-    order = np.argsort(met, kind="stable")
-    same = met[order][1:] == met[order][:-1]
-    a, b = where[order][:-1][same], where[order][1:][same]
-    near = np.bitwise_count(values[a] ^ values[b]) <= max_distance
-    a, b = a[near], b[near]
+    # Of an odd distance only one side may flip the larger half, so such rows are linked to one that did not.
+    far = reach - left[where] + np.bitwise_count(met ^ low[where]) > max_distance // 2
+    order = np.lexsort((far, met))
+    where, met, far = where[order], met[order], far[order]
+    same = np.concatenate([[False], met[1:] == met[:-1]])[: len(met)]
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(met))))
+    linked = same & ~far[first]
+    a, b = where[first[linked]], where[linked]
     label = np.arange(len(values))
     while len(a):
         least = np.minimum(label[a], label[b])

@@ -63,6 +63,18 @@ def test_near_pairs_link_all_close_fingerprints(spark):
         assert found.get(value, value) == least
 
 
+def test_near_pairs_of_odd_distances(spark):
+    draw = random.Random(9)
+    close = [draw.getrandbits(10) << 20 for _ in range(60)]
+    for values, distance in (([1, 3, 4, 5], 1), (close, 1), (close[:12], 3)):
+        links = simhash.near_pairs(spark.createDataFrame([(v,) for v in set(values)], "fingerprint bigint"), distance)
+        found = {r.node: r.component for r in components.connected_components(links).collect()}
+        group = {v: v for v in values}
+        for _ in values:
+            group = {v: min(group[w] for w in values if (v ^ w).bit_count() <= distance) for v in values}
+        assert {v: found.get(v, v) for v in values} == group
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (5, 5)]
     found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
