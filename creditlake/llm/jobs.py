@@ -1,7 +1,7 @@
 """Text preparation jobs over a folder of tables.
 
 Every job takes (spark, data_dir) and reads ``documents``, ``labels``, ``benchmark``,
-``conversations`` or ``embeddings`` there.
+``conversations``, ``embeddings`` or ``pages`` there.
 """
 
 from __future__ import annotations
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import chat, decontamination, licences, lines, mixing, quality, simhash, tokens, topk, toxicity
+from creditlake.llm import (
+    chat,
+    decontamination,
+    divergence,
+    licences,
+    lines,
+    mixing,
+    quality,
+    simhash,
+    tokens,
+    topk,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from creditlake.llm.storage import held_out
 from creditlake.sources.readers import read_table
 
@@ -99,3 +113,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix weighted 5, 2, 1 over the sources takes from every document."""
     taken, _ = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source differs from the other sources of its language."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four codebook numbers, with the error that this makes."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, make every record readable on its own, and read them back."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"))
+    records = warc.read_records(warc.normalise(spark, archives))
+    payload_bytes = F.coalesce(F.octet_length("payload").cast("bigint"), F.col("payload_bytes"))
+    digest = F.coalesce(F.sha1("payload"), F.regexp_extract("digest", "^sha1:(.*)$", 1))
+    return records.select(
+        warc.page_id(F.col("record_id")).alias("page_id"),
+        payload_bytes.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        "record_type",
+        warc.page_id(F.col("refers_to")).alias("refers_to"),
+    )
