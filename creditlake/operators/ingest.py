@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake import spec
 from creditlake.functions import binary_target, missing_count, null_markers, parse_decimal
+from creditlake.sources.readers import SOURCE_COLUMN
 from creditlake.spec import DEFAULT_SPEC, ColumnSpec, RunContext
 
 
@@ -77,11 +78,12 @@ def add_lineage(
 ) -> DataFrame:
     """Stamp rows with the file they were read from and the run that read them.
 
-    ``source_file`` is the path of each row's file from the scan's hidden
-    ``_metadata`` column, unless a fixed path is given.  ``ingest_ts`` and
+    ``source_file`` is the path of each row's file, as the CSV reader gives it or from the
+    scan's hidden ``_metadata`` column, unless a fixed path is given.  ``ingest_ts`` and
     ``run_id`` are single literals for the whole run.
     """
-    src = F.lit(source_file) if source_file is not None else F.col("_metadata.file_path")
+    known = SOURCE_COLUMN if SOURCE_COLUMN in df.columns else "_metadata.file_path"
+    src = F.lit(source_file) if source_file is not None else F.col(known)
     return df.withColumns(
         {
             "source_file": src,
@@ -103,7 +105,7 @@ def application_facts(raw: DataFrame, ctx: RunContext, s: ColumnSpec = DEFAULT_S
     parsed = cast_numeric_fields(with_ids, s)
     labelled = add_binary_label(parsed, s, bucket=None)
     annotated = add_invalid_flag(add_row_missing_count(labelled, s))
-    order = raw.columns + [
+    order = [c for c in raw.columns if c != SOURCE_COLUMN] + [
         "target",
         "row_id",
         "row_missing_fields",

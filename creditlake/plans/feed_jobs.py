@@ -114,26 +114,28 @@ def facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) ->
     return ingest.application_facts(read_feed(spark, data_dir), ctx or RunContext())
 
 
-def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Validate and annotate the feed, write the fact table and its quality summary.
+def store_facts(spark: SparkSession, fact_rows: DataFrame) -> DataFrame:
+    """Write fact rows and their quality summary, and return the stored rows.
 
-    The fact table is overwritten, partitioned by ``target_bucket``; the
-    one-row quality summary is written as JSON lines.  Returns the written
-    fact table read back, so later steps start from the stored rows and the
-    ids, timestamps and run id they carry.
+    The fact table is partitioned by ``target_bucket``; the one-row quality summary is
+    written as JSON lines.  Later steps start from the stored rows and the ids, timestamps
+    and run id they carry.
     """
-    fact_path = sinks.output_dir(spark, "fact_applications")
-    sinks.write_partitioned_parquet(facts(spark, data_dir, ctx), fact_path, "target_bucket")
-    stored = spark.read.parquet(fact_path)
+    path = sinks.output_dir(spark, "fact_applications")
+    sinks.write_partitioned_parquet(fact_rows, path, "target_bucket")
+    stored = spark.read.parquet(path)
     sinks.write_json_lines(ingest.quality_summary(stored), sinks.output_dir(spark, "fact_quality_summary_json"))
-    return stored.select(*_fact_columns(spark, data_dir))
+    return stored.select(*fact_rows.columns)
+
+
+def ingest_application_facts(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:
+    """Validate and annotate the feed, write the fact table and its quality summary."""
+    return store_facts(spark, facts(spark, data_dir, ctx))
 
 
-def _fact_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    return read_feed(spark, data_dir).columns + [
-        "target", "row_id", "row_missing_fields", "invalid_record", "source_file", "ingest_ts", "run_id",
-        "target_bucket",
-    ]
+def ingest_csv_files(spark: SparkSession, path: str, ctx: RunContext | None = None) -> DataFrame:
+    """The same for applications delivered as CSV files below ``path``, in whatever column order."""
+    return store_facts(spark, ingest.application_facts(readers.read_applications(spark, path, "csv"), ctx or RunContext()))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> DataFrame:

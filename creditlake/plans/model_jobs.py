@@ -14,9 +14,10 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlake import spec
-from creditlake.operators import metrics, modeling, preprocess, sampling
+from creditlake.operators import metrics, modeling, preprocess, sampling, selection
 from creditlake.plans import feed_jobs
 from creditlake.sources import sinks
 
@@ -41,15 +42,21 @@ def persisted(df: DataFrame):
 TRAINING_PARTITIONS_CONF = "spark.creditlake.training.partitions"
 
 
+def training_partitions(n_rows: int, at_once: int = 1) -> int:
+    """A partition for every 50,000 rows, and up to four for fewer if few models are fitted at once."""
+    return max(1, -(-n_rows // 50_000), min(4 // at_once, n_rows // 4_000))
+
+
 @contextmanager
-def fit_frame(df: DataFrame):
+def fit_frame(df: DataFrame, at_once: int = 1):
     """A cached copy of training rows that every learner sees in the same order.
 
     Tree learners draw their samples per partition, so rows are dealt by a hash of the
-    application and sorted: the same rows give the same model on any cluster.  The number of
-    partitions is the setting ``spark.creditlake.training.partitions``, 16 by default.
+    application and sorted: the same rows give the same model on any cluster.  Their number
+    follows from the number of rows, unless ``spark.creditlake.training.partitions`` names it.
     """
-    partitions = int(df.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, "16"))
+    partitions = int(df.sparkSession.conf.get(TRAINING_PARTITIONS_CONF, "0"))
+    partitions = partitions or training_partitions(df.count(), at_once)
     frame = df.repartition(partitions, KEY).sortWithinPartitions(KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield frame
@@ -58,8 +65,8 @@ def fit_frame(df: DataFrame):
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model rows with numeric inputs as double."""
-    return preprocess.model_input(feed_jobs.model_rows(spark, data_dir))
+    """Model rows with numeric inputs as double, de-duplicated once and stored."""
+    return sinks.stored(preprocess.model_input(feed_jobs.model_rows(spark, data_dir)), "model_rows")
 
 
 def _train(rows: DataFrame) -> DataFrame:
@@ -200,27 +207,55 @@ def _folded_training(rows: DataFrame) -> DataFrame:
     return sampling.stratified_folds(_train(rows))
 
 
-def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), parallelism: int = 4):
-    """Cross-validate each algorithm on the folded training rows and save each refit winner.
+def tune(spark: SparkSession, rows: DataFrame, names=tuple(modeling.TUNINGS), parallelism: int = 8):
+    """Cross-validate algorithms on the folded training rows and save each refit winner.
 
-    Returns ``(results, tuning_table)`` where results maps an algorithm name
-    to ``(best_model, seconds, path)``.
+    Returns ``(results, tuned)``: results maps an algorithm name to ``(best_model, seconds,
+    path)`` and tuned to its :class:`~creditlake.operators.modeling.Tuned`.
     """
-    results, table = {}, []
-    with fit_frame(_folded_training(rows)) as train:
-        train = preprocess.fill_empty_columns(train)
-        for name in names:
-            cv_model, points, avg, seconds = modeling.cross_validate(modeling.TUNINGS[name], train, parallelism=parallelism)
-            path = sinks.save_model(cv_model.bestModel, sinks.output_dir(spark, f"models/spark_{name}"))
-            results[name] = (cv_model.bestModel, seconds, path)
-            table.extend(modeling.tuning_rows(name, points, avg))
-    return results, spark.createDataFrame(table, modeling.TUNING_SCHEMA)
+    with fit_frame(_folded_training(rows), at_once=parallelism) as train:
+        tuned = modeling.cross_validate([modeling.TUNINGS[name] for name in names], train, parallelism=parallelism)
+    results = {}
+    for name, found in tuned.items():
+        path = sinks.save_model(found.model, sinks.output_dir(spark, f"models/spark_{name}"))
+        results[name] = (found.model, found.seconds, path)
+    return results, tuned
 
 
 def cross_validated_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold AUC of every grid point of the three algorithms; winners refit and saved."""
-    _, table = tune(spark, model_rows(spark, data_dir))
-    return table
+    _, tuned = tune(spark, model_rows(spark, data_dir))
+    rows = [row for name, found in tuned.items() for row in modeling.tuning_rows(name, found)]
+    return spark.createDataFrame(rows, modeling.TUNING_SCHEMA)
+
+
+def fold_auc_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC of every algorithm, grid point and fold, with the fold's class counts.
+
+    Shows how stable a tuning winner is: its mean hides a fold on which it does badly.
+    """
+    rows = model_rows(spark, data_dir)
+    _, tuned = tune(spark, rows)
+    aucs = [
+        (name, point, fold, auc, i == found.best)
+        for name, found in tuned.items()
+        for i, (point, by_fold) in enumerate(zip(found.points, found.fold_aucs))
+        for fold, auc in by_fold.items()
+    ]
+    schema = modeling.TUNING_SCHEMA
+    detail = spark.createDataFrame(
+        aucs,
+        T.StructType(
+            [schema["model_name"], schema["params"], T.StructField("cv_fold", T.IntegerType()),
+             T.StructField("auc", T.DoubleType()), schema["is_best"]]
+        ),
+    )
+    counts = _folded_training(rows).groupBy("cv_fold").agg(
+        F.count_if(F.col("target") == 1).alias("positives"), F.count_if(F.col("target") == 0).alias("negatives")
+    )
+    return detail.join(counts, "cv_fold").select(
+        "model_name", "params", "cv_fold", "positives", "negatives", "auc", "is_best"
+    )
 
 
 CONTEXT = ("A15", "A3", "A13")
@@ -243,6 +278,35 @@ def score_applications(spark: SparkSession, data_dir: str, split: str = "test",
     return out.select(KEY, "target", "prediction", "probability", *CONTEXT)
 
 
+FITS_SCHEMA = "run_id bigint, model_name string, preset string, training_seconds double, model_path string"
+
+
+def tuned_fits(spark: SparkSession, rows: DataFrame, run_id: int = 0) -> DataFrame:
+    """Tune and save the three classifiers; one row per winner with its fit seconds and path."""
+    results, _ = tune(spark, rows)
+    fits = [(run_id, name, "tuned", float(seconds), path) for name, (_, seconds, path) in results.items()]
+    return spark.createDataFrame(fits, FITS_SCHEMA)
+
+
+def score_fits(fits: DataFrame, rows: DataFrame) -> DataFrame:
+    """Validation and test applications with a known target, scored by every saved model of a run."""
+    labelled = rows.where(F.col("target").isNotNull() & F.col("split").isin("validation", "test"))
+    parts = [
+        modeling.score(modeling.load_pipeline(fit.model_path), labelled, keep=(KEY, "split", "target", *CONTEXT)).select(
+            F.lit(fit.run_id).alias("run_id"), F.lit(fit.model_name).alias("model_name"), F.col("split").alias("eval_set"),
+            KEY, "target", "prediction", "probability", *CONTEXT,
+        )
+        for fit in fits.collect()
+    ]
+    return sampling.union_strata(parts)
+
+
+def selected_test_rows(scored: DataFrame) -> DataFrame:
+    """Test predictions of the model with the best validation AUC."""
+    best = selection.selected_rows(scored, selection.select_best_model(scored), "test")
+    return best.select(KEY, "model_name", "target", "prediction", "probability", *CONTEXT)
+
+
 def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune three classifiers, pick the best by exact validation AUC, score the test rows.
 
@@ -250,37 +314,11 @@ def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds, model path) and the selected model's test predictions as CSV.
     """
     rows = model_rows(spark, data_dir)
-    labelled = rows.where(F.col("target").isNotNull() & F.col("split").isin("validation", "test"))
-    with persisted(rows):
-        results, _ = tune(spark, rows)
-        scored = sampling.union_strata(
-            [
-                modeling.score(model, labelled, keep=(KEY, "split", "target", *CONTEXT)).withColumn(
-                    "model_name", F.lit(name)
-                )
-                for name, (model, _seconds, _path) in results.items()
-            ]
-        )
-        scored = scored.withColumnRenamed("split", "eval_set").withColumn("run_id", F.lit(0).cast("bigint"))
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        fits = spark.createDataFrame(
-            [(0, n, float(sec), p) for n, (_m, sec, p) in results.items()],
-            "run_id bigint, model_name string, training_seconds double, model_path string",
-        )
-        from creditlake.operators import selection
-
-        board = selection.model_leaderboard(scored, fits)
-        sinks.write_csv_report(board, sinks.output_dir(spark, "model_leaderboard"), single_file=True)
-        best = board.orderBy(
-            F.coalesce("validation_auc", "validation_accuracy").desc_nulls_last(), F.col("model_name")
-        ).first()["model_name"]
-        out = (
-            scored.where((F.col("model_name") == best) & (F.col("eval_set") == "test"))
-            .select(KEY, "model_name", "target", "prediction", "probability", *CONTEXT)
-        )
-        out = sinks.publish_report(out, "test_predictions")
-        scored.unpersist()
-    return out
+    fits = tuned_fits(spark, rows)
+    scored = sinks.stored(score_fits(fits, rows), "tuned_scores")
+    board = selection.model_leaderboard(scored, fits)
+    sinks.write_csv_report(board, sinks.output_dir(spark, "model_leaderboard"), single_file=True)
+    return sinks.publish_report(selected_test_rows(scored), "test_predictions")
 
 
 # --------------------------------------------------------------- baselines

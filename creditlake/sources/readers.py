@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake import spec
@@ -57,6 +60,44 @@ def _declared(df: DataFrame) -> DataFrame:
     )
 
 
+SOURCE_COLUMN = "_source_file"
+
+
+def _csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Line break and column names of a CSV file, from its first line."""
+    names = spark.read.option("header", True).option("lineSep", "\n").option("escape", '"').csv(file).columns
+    crlf = bool(names) and names[-1].endswith("\r")
+    return ("\r\n" if crlf else "\n", *(name.rstrip("\r") for name in names))
+
+
+def read_csv_files(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """All CSV files below a folder, every column as text and known by its name in the header.
+
+    Files may order their columns differently and may lack optional ones.  Cells keep their
+    text exactly, line breaks included; an empty cell is NULL.  A file that lacks a required
+    column is an error before any row is read.  ``_source_file`` names the file of each row.
+
+    The headers are read first, a line of each file; files with the same header are then read
+    together.  A file is read by one task, as a quoted line break may stand anywhere in it.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _csv_header(spark, file), files))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        by_header.setdefault(header, []).append(file)
+    if not by_header:
+        raise ValueError(f"no CSV file below {path}")
+    parts = []
+    for (line_break, *names), own in by_header.items():
+        require_columns(names, required)
+        reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_break)
+        rows = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(own)
+        cells = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names]
+        parts.append(rows.select(*cells, F.col("_metadata.file_path").alias(SOURCE_COLUMN)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_applications(
     spark: SparkSession,
     path: str,
@@ -66,15 +107,11 @@ def read_applications(
     """Read the application feed with the declared schema.
 
     The column check runs on file metadata (Parquet footer or CSV header)
-    before any row is read, and names every absent column in one error.  CSV is
-    read with a header and every column as text, so no value is inferred.
+    before any row is read, and names every absent column in one error.  CSV files
+    are read by :func:`read_csv_files`.
     """
     if fmt == "csv":
-        files = spark.read.option("header", True).option("escape", '"')
-        header = files.csv(path).columns
-        require_columns(header, required)
-        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        raw = files.schema(text_schema).csv(path)
+        raw = read_csv_files(spark, path, required)
     else:
         raw = spark.read.format(fmt).load(path)
         require_columns(raw.columns, required)

@@ -55,8 +55,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
     overwrite each other.
     """
     base, join = _app_root(spark)
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return join(base, name, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    return join(base, name, fresh_name())
+
+
+def fresh_name() -> str:
+    """A folder name that no other call has; later ones sort last."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
 def state_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
@@ -74,6 +78,26 @@ def state_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     return join(base, name)
 
 
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders of completely written tables that match a path pattern, the oldest name first.
+
+    Spark marks a table when its write has ended, so one that was interrupted is passed over.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own and read it back.
+
+    Steps that use the rows several times then start from these files, not from the raw feed.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: str) -> str:
     """Overwrite a Parquet table partitioned by ``partition_by``.
 

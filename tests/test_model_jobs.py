@@ -27,12 +27,12 @@ def test_single_fit_laws(spark, small_dir, name):
 
 
 def test_saved_model_reloads_with_identical_predictions(spark, small_dir):
-    model_jobs.logistic_regression_fit(spark, small_dir)
-    path = sinks.state_dir(spark, "models/logistic_regression")
-    rows = model_jobs.model_rows(spark, small_dir).where(F.col("split") == "test")
-    first = {r.application_id: r.probability for r in modeling.score(modeling.load_pipeline(path), rows).collect()}
-    second = {r.application_id: r.probability for r in modeling.score(modeling.load_pipeline(path), rows).collect()}
-    assert first == second and first
+    first = {r.application_id: r.probability for r in model_jobs.logistic_regression_fit(spark, small_dir).collect()}
+    saved = sinks.committed(spark, f"{sinks.output_dir(spark, 'models/logistic_regression').rsplit('/', 1)[0]}/*/metadata")
+    model = modeling.load_pipeline(saved[-1].rsplit("/", 1)[0])
+    rows = model_jobs.model_rows(spark, small_dir).where(F.col("split").isin("validation", "test"))
+    second = {r.application_id: r.probability for r in modeling.score(model, rows).collect()}
+    assert first and all(second[k] == p for k, p in first.items())
 
 
 def test_tuning_grid_and_winners(spark, small_dir):

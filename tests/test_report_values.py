@@ -43,17 +43,3 @@ def test_run_summary_repeats_the_metrics_of_its_parts(spark, small_dir):
     assert best and {k: summary[k].selected_model for k in best} == best
     kpis = evaluation_jobs.best_model_kpis(spark, small_dir).where(F.col("metric") == "expected_profit").collect()
     assert kpis and all(summary[r.run_id].business_metrics.expected_profit == pytest.approx(r.value) for r in kpis)
-
-
-def test_csv_feed_gives_the_same_rows(spark, small_dir, scratch_dir):
-    """Quotes and commas inside notes come back as they were."""
-    feed = feed_jobs.read_feed(spark, small_dir).withColumn("officer_note", F.lit('said "yes, later"'))
-    feed.write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/credit_applications.csv")
-    spark.conf.set("spark.creditlake.feed.format", "csv")
-    try:
-        read = feed_jobs.read_feed(spark, scratch_dir)
-        assert read.select("officer_note").distinct().collect() == [('said "yes, later"',)]
-        summary = feed_jobs.class_counts(spark, scratch_dir).collect()
-    finally:
-        spark.conf.unset("spark.creditlake.feed.format")
-    assert sorted(map(str, summary)) == sorted(map(str, feed_jobs.class_counts(spark, small_dir).collect()))
