@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators import ingest, monitoring, selection
+from creditlake.operators import decisions, ingest, monitoring, selection
 from creditlake.plans import evaluation_jobs, feed_jobs
+from creditlake.sources import sinks
 
 
 def branch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,24 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate and completeness of each segment, month by month."""
     parsed = ingest.add_row_missing_count(feed_jobs.parsed_feed(spark, data_dir))
     return monitoring.segment_drift(parsed)
+
+
+def decision_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The application version and landing file behind every stored decision."""
+    return decisions.trace_decisions(evaluation_jobs.read_predictions(spark, data_dir), feed_jobs.parsed_feed(spark, data_dir))
+
+
+def current_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions measured again with the labels known today."""
+    return decisions.reevaluate(evaluation_jobs.read_predictions(spark, data_dir), feed_jobs.parsed_feed(spark, data_dir))
+
+
+def segment_cutoff_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable approval cut-off of every segment, also written as CSV."""
+    cutoffs = decisions.segment_cutoffs(evaluation_jobs.read_predictions(spark, data_dir))
+    return sinks.publish_report(cutoffs, "segment_cutoff_recommendations", single_file=True)
+
+
+def officer_note_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share, length and script of officer notes per branch and decision."""
+    return decisions.officer_note_profile(feed_jobs.parsed_feed(spark, data_dir))
