@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake import spec
-from creditlake.operators import metrics, modeling, preprocess, sampling, selection
+from creditlake.operators import importance, metrics, modeling, preprocess, sampling, selection
 from creditlake.plans import feed_jobs
 from creditlake.sources import sinks
 
@@ -175,14 +175,21 @@ def preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- single fits
 
-def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = model_rows(spark, data_dir)
+def fit_and_save(spark: SparkSession, rows: DataFrame, names=tuple(modeling.FIXED_MODELS)) -> dict[str, str]:
+    """Fit preset models on the training rows and save each; maps a name to its path."""
+    paths = {}
     with fit_frame(_train(rows)) as train:
         train = preprocess.fill_empty_columns(train)
-        model, _ = modeling.fit_timed(modeling.model_pipeline(modeling.FIXED_MODELS[name]()), train)
-    path = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
+        for name in names:
+            model = modeling.model_pipeline(modeling.FIXED_MODELS[name]()).fit(train)
+            paths[name] = sinks.save_model(model, sinks.output_dir(spark, f"models/{name}"))
+    return paths
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = model_rows(spark, data_dir)
+    reloaded = modeling.load_pipeline(fit_and_save(spark, rows, [name])[name])
     held_out = rows.where(F.col("split").isin("validation", "test") & F.col("target").isNotNull())
-    reloaded = modeling.load_pipeline(path)
     return modeling.score(reloaded, held_out)
 
 
@@ -321,6 +328,15 @@ def tune_select_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish_report(selected_test_rows(scored), "test_predictions")
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each preset model's test AUC drops when one applicant field is shuffled; written as CSV."""
+    rows = model_rows(spark, data_dir)
+    models = {name: modeling.load_pipeline(path) for name, path in fit_and_save(spark, rows).items()}
+    test = rows.where((F.col("split") == "test") & F.col("target").isNotNull())
+    ranked = importance.permutation_importance(models, test)
+    return sinks.publish_report(ranked, "permutation_importance", single_file=True)
+
+
 # --------------------------------------------------------------- baselines
 
 def fit_baselines(spark: SparkSession, rows: DataFrame, forest_depth: int = 12):

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.plans import feed_jobs
+from creditlake.operators import modeling
+from creditlake.plans import feed_jobs, model_jobs, staged_run
 from creditlake.sources import readers, sinks
 from creditlake.streaming import feed_streams, latest
 
@@ -70,6 +71,28 @@ def streaming_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).orderBy(F.col("A13").asc_nulls_first(), F.col("target").asc_nulls_first())
 
 
+def streaming_credit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on every application as it lands, by a logistic regression saved before the stream starts.
+
+    The model is fitted once for a feed.  A restarted stream goes on with the same one, so rows
+    with equal fields get equal probabilities whenever they land.
+    """
+    state = sinks.state_dir(spark, "streams/credit_scoring", data_dir)
+
+    def saved_model() -> DataFrame:
+        paths = model_jobs.fit_and_save(spark, model_jobs.model_rows(spark, data_dir), ["logistic_regression"])
+        return spark.createDataFrame([*paths.items()], "model_name string, path string")
+
+    path = staged_run.stage(spark, state, "model", saved_model).first().path
+    table = f"{state}/decisions"
+    feed_streams.run_to_completion(
+        lambda: feed_streams.start_scoring(
+            _feed(spark, data_dir), modeling.load_pipeline(path), table, f"{state}/decisions_checkpoint"
+        )
+    )
+    return spark.read.parquet(table)
+
+
 def upsert_latest_applications(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the feed, in landing-file batches applied out of order, into a latest-version table.
 

@@ -9,6 +9,8 @@
   complete result after each micro-batch; a restart resumes from the stored
   state, so nothing is counted twice.
 
+* :func:`start_scoring` appends a decision for every landed row, by a saved model.
+
 Rows may arrive late: the fact sink appends whatever arrives, and the
 aggregates are global (no event-time window), so late rows are counted
 whenever they come.  Their state is bounded by the number of groups, not by
@@ -19,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake import spec
-from creditlake.operators import ingest
+from creditlake.operators import features, ingest, modeling, preprocess
 from creditlake.sources.readers import APPLICATION_SCHEMA
 
 FACT_COLUMNS = (
@@ -105,6 +108,24 @@ def segment_aggregate(feed: DataFrame) -> DataFrame:
     )
 
 
+def start_scoring(feed: DataFrame, model: PipelineModel, table_path: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Append a decision for every landed row to ``table_path``, from its own fields alone.
+
+    The model carries its training statistics, so a row is scored without any other row.
+    """
+    parsed = ingest.add_binary_label(ingest.cast_numeric_fields(feed), bucket=None)
+    inputs = preprocess.model_input(features.add_derived_features(parsed, lineage_step=None))
+    writer = (
+        modeling.score(model, inputs, keep=(spec.KEY_COL, spec.VERSION_COL, "target"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(table_path)
+
+
 def run_to_completion(start: Callable[[], StreamingQuery], restarts: int = 1) -> None:
     """Run a query until it has caught up, then stop and restart it ``restarts`` times.
 
