@@ -40,10 +40,11 @@ def line_runs(documents: DataFrame, min_chars: int) -> DataFrame:
         .where("run <> ''")
         .select(*KEY, F.col("at").alias("first"), span.alias("last"), F.lit(False).alias("backward"), digest)
     )
-    # A single line that is long enough is found above already.
-    end = _breaks(F.col("text")).alias("end")
+    # A single line that is long enough is found above already.  The last line's number is taken
+    # before the text is spread over its lines, so that the text is not read again for each of them.
+    counted = documents.select(*KEY, _breaks(F.col("text")).alias("end"), F.reverse("text").alias("text"))
     backward = (
-        documents.select(*KEY, end, F.posexplode(_runs(F.reverse("text"), min_chars, single=False)).alias("at", "run"))
+        counted.select(*KEY, "end", F.posexplode(_runs(F.col("text"), min_chars, single=False)).alias("at", "run"))
         .where("run <> ''")
         .select(*KEY, (F.col("end") - span).alias("first"), (F.col("end") - F.col("at")).alias("last"), F.lit(True).alias("backward"), digest)
     )
@@ -102,12 +103,11 @@ def remove_repeated_passages(documents: DataFrame, min_chars: int = 160) -> Data
     doc_id and text are treated as one document.
     """
     own = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
-    keyed = documents.withColumns({KEY[0]: own, KEY[1]: F.xxhash64("text")})
+    # The row is packed, so that no name of its own can clash with those used here.
+    keyed = documents.select(F.struct("*").alias("row"), "text", own.alias(KEY[0]), F.xxhash64("text").alias(KEY[1]))
     found = repeated_lines(keyed.where("text is not null").select(*KEY, "text"), min_chars)
     rest = _without(F.col("text"), F.col("removed_lines"))
-    return (
-        keyed.join(found, KEY, "left")
-        .withColumn("rest", F.when(F.col("removed_lines").isNotNull(), rest))
-        .withColumns({"text": F.coalesce("rest.text", "text"), "removed": F.coalesce("rest.removed", F.lit(0))})
-        .select(*[c for c in documents.columns if c != "removed"], "removed")
-    )
+    shorter = keyed.join(found, KEY, "left").withColumn("rest", F.when(F.col("removed_lines").isNotNull(), rest))
+    text = F.coalesce("rest.text", "text").alias("text")
+    others = [text if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c != "removed"]
+    return shorter.select(*others, F.coalesce("rest.removed", F.lit(0)).alias("removed"))

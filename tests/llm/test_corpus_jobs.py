@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from creditlake.llm import jobs
+from pyspark.sql import functions as F
+from creditlake.llm import jobs, mixing
 from creditlake.sources.readers import read_table
 
 
@@ -20,6 +21,20 @@ def test_pipeline_keeps_the_columns_and_narrows_the_corpus(spark, data_root):
         assert 0 < docs.count() < before
 
 
+def test_mixed_corpus_has_the_words_of_the_mix(spark):
+    """Pieces put together again, pass by pass, give the texts they were cut from. Texts are made up."""
+    texts = {i: "".join(f"w{i}x{k}" + " \n\t"[k % 3] for k in range(40 + 13 * i)) for i in range(30)}
+    rows = [(i or None, text, "abc"[i % 3], 0, 1) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, n_chars bigint, slot int")
+    pieces = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    taken, _ = mixing.mix_sources(docs)
+    assert sum(len(r.text.split()) for r in pieces) == taken.agg(F.sum("taken")).first()[0]
+    for r in pieces:
+        assert r.text in texts[r.doc_id or 0]
+        assert r.text.split() == texts[r.doc_id or 0].split()[r.first_word : r.first_word + r.words]
+        assert r.n_chars == len(r.text)
+
+
 def test_pipeline_of_an_empty_table(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:

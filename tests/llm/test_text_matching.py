@@ -238,3 +238,15 @@ def test_top_k_equals_brute_force(spark):
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert topk.top_k(asked.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_text_of_very_many_short_lines(spark):
+    """Work on a text grows with its lines, not with their square."""
+    passage = "\n".join(f"shared {i}" for i in range(40))
+    long = "\n".join(str(i) for i in range(100_000))
+    docs = spark.createDataFrame([(1, passage), (2, f"{long}\n{passage}\nend"), (None, None)], "doc_id int, text string")
+    clashing = docs.withColumns({c: F.lit(5) for c in ("removed_lines", "rest", "own_id", "text_hash", "row")})
+    found = {r.doc_id: r for r in lines.remove_repeated_passages(clashing).collect()}
+    assert found[1].text == passage and found[None].text is None
+    assert found[2].text == f"{long}\nend" and found[2].removed == 40
+    assert all(r[c] == 5 for r in found.values() for c in ("removed_lines", "rest", "own_id", "text_hash", "row"))
