@@ -39,10 +39,22 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix, each with the words that the mix takes from it."""
-    taken, _ = mixing.mix_sources(docs)
-    per_document = taken.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
-    return docs.join(per_document.where("taken > 0"), "doc_id")
+    """The mixed corpus: a row for each piece of a document that the mix takes, in slots of 1,024 words.
+
+    ``text`` is the piece with its own spaces and line breaks.  Sources thus have their target
+    shares, and a document of a small source stands in several passes.  ``slot``, ``turn`` and
+    ``first_word`` give the order.  Documents are known by their ids, of which one may be NULL.
+    """
+    _, mix = mixing.mix_sources(docs)
+    order = ["slot", "turn", "first_word", "words"]
+    places = mix.select(F.col("doc_id").alias("mixed_id"), F.struct(*order).alias("piece"))
+    pieces = docs.select(F.struct("*").alias("doc")).join(places, F.col("doc.doc_id").eqNullSafe(F.col("mixed_id")))
+    words = F.regexp_extract_all("doc.text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    first, n = F.col("piece.first_word").cast("int") + 1, F.col("piece.words").cast("int")
+    text = F.array_join(F.slice(words, first, n), "")
+    others = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("text", "n_chars", *order)]
+    cut = pieces.select(*others, text.alias("text"), "piece.*")
+    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns, *(c for c in order if c not in docs.columns))
 
 
 STAGES = [

@@ -78,7 +78,7 @@ def read_csv_files(spark: SparkSession, path: str, required: Sequence[str] = ())
     column is an error before any row is read.  ``_source_file`` names the file of each row.
 
     The headers are read first, a line of each file; files with the same header are then read
-    together.  A file is read by one task, as a quoted line break may stand anywhere in it.
+    together.  Declared columns come first, then others by name.  A file is read by one task, as a quoted line break may stand anywhere in it.
     """
     files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
     with ThreadPoolExecutor(16) as pool:
@@ -95,7 +95,9 @@ def read_csv_files(spark: SparkSession, path: str, required: Sequence[str] = ())
         rows = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(own)
         cells = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names]
         parts.append(rows.select(*cells, F.col("_metadata.file_path").alias(SOURCE_COLUMN)))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    declared = [c for c in APPLICATION_SCHEMA.names if c in rows.columns]
+    return rows.select(*declared, *sorted(set(rows.columns) - set(declared)))
 
 
 def read_applications(
