@@ -75,7 +75,8 @@ def read_csv_files(spark: SparkSession, path: str, required: Sequence[str] = ())
 
     Files may order their columns differently and may lack optional ones.  Cells keep their
     text exactly, line breaks included; an empty cell is NULL.  A file that lacks a required
-    column is an error before any row is read.  ``_source_file`` names the file of each row.
+    column is an error before any row is read.  Rows of different headers lose Spark's own file
+    metadata when they are put together, so ``_source_file`` then names the file of each row.
 
     The headers are read first, a line of each file; files with the same header are then read
     together.  Declared columns come first, then others by name.  A file is read by one task, as a quoted line break may stand anywhere in it.
@@ -94,7 +95,8 @@ def read_csv_files(spark: SparkSession, path: str, required: Sequence[str] = ())
         reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep=line_break)
         rows = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names])).csv(own)
         cells = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names]
-        parts.append(rows.select(*cells, F.col("_metadata.file_path").alias(SOURCE_COLUMN)))
+        source = [F.col("_metadata.file_path").alias(SOURCE_COLUMN)] if len(by_header) > 1 else []
+        parts.append(rows.select(*cells, *source))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     declared = [c for c in APPLICATION_SCHEMA.names if c in rows.columns]
     return rows.select(*declared, *sorted(set(rows.columns) - set(declared)))
