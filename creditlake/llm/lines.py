@@ -104,10 +104,10 @@ def remove_repeated_passages(documents: DataFrame, min_chars: int = 160) -> Data
     """
     own = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
     # The row is packed, so that no name of its own can clash with those used here.
-    keyed = documents.select(F.struct("*").alias("row"), "text", own.alias(KEY[0]), F.xxhash64("text").alias(KEY[1]))
-    found = repeated_lines(keyed.where("text is not null").select(*KEY, "text"), min_chars)
-    rest = _without(F.col("text"), F.col("removed_lines"))
+    keyed = documents.select(F.struct("*").alias("row"), own.alias(KEY[0]), F.xxhash64("text").alias(KEY[1]))
+    found = repeated_lines(keyed.where("row.text is not null").select(*KEY, "row.text"), min_chars)
+    rest = _without(F.col("row.text"), F.col("removed_lines"))
     shorter = keyed.join(found, KEY, "left").withColumn("rest", F.when(F.col("removed_lines").isNotNull(), rest))
-    text = F.coalesce("rest.text", "text").alias("text")
+    text = F.coalesce("rest.text", "row.text").alias("text")
     others = [text if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c != "removed"]
     return shorter.select(*others, F.coalesce("rest.removed", F.lit(0)).alias("removed"))
