@@ -54,8 +54,9 @@ def render(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """One training text per maximal conversation: (conv_id, n_turns, copies, text).
 
     Each turn is rendered by ``template`` from its role and text, NULL as empty, and the
-    turns are joined by line breaks.
+    turns are joined by line breaks.  Other columns of ``turns`` are not used.
     """
+    turns = turns.select("conv_id", "turn", "role", "text")
     kept = maximal_conversations(turns)
     line = F.format_string(template, F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     content = ["role", F.col("role").isNull(), "text", F.col("text").isNull()]

@@ -20,6 +20,7 @@ GAPS = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
 SHINGLE = 3
 BROADCAST_SHINGLES = 1_000_000
 KEY = ["text_hash", "text_hash2"]
+RESULTS = ["n_words", "n_hit", "items"]
 
 
 def words(text: Column) -> Column:
@@ -53,16 +54,39 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
     ``n_hit`` counts the words inside an occurrence of a benchmark window, ``items`` are the
     sorted ids of the items found.  Results depend on the text alone, so copies are worked
-    on once.  Items without an id add to the hits, not to ``items``.
+    on once.  Items without an id add to the hits, not to ``items``.  Columns that already
+    have one of these names are replaced.
     """
+    names = _own_names(documents)
+    found = _contamination(documents, benchmark, window)
+    return found.select(*(F.col(n).alias(c) for n, c in names.items() if c not in RESULTS), *RESULTS)
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents (text, any other columns) that hold no benchmark window, as they came."""
+    names = _own_names(documents)
+    clean = _contamination(documents, benchmark, window).where("n_hit = 0")
+    return clean.select(*(F.col(n).alias(c) for n, c in names.items()))
+
+
+def _own_names(documents: DataFrame) -> dict[str, str]:
+    """The documents' columns by names that clash with none used here."""
+    return {f"c{i}": c for i, c in enumerate(documents.columns)}
+
+
+def _contamination(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``RESULTS`` beside the documents' columns, which are renamed as in ``_own_names``."""
+    names = _own_names(documents)
+    own_text = next(n for n, c in names.items() if c == "text")
+    documents = documents.toDF(*names)
     windows = stored(benchmark_windows(benchmark, window), "benchmark_windows")
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(own_text, F.lit(""))
     keyed = documents.withColumns({KEY[0]: F.xxhash64(text), KEY[1]: F.xxhash64(F.lit(1), text)})
-    texts = keyed.select(*KEY, words(F.col("text")).alias("w"))
+    texts = keyed.select(*KEY, words(F.col(own_text)).alias("w"))
     widths = [r.width for r in windows.select("width").distinct().orderBy("width").collect()]  # at most SHINGLE rows
     found = [_occurrences(texts, windows.where(F.col("width") == width), width) for width in widths]
     none = F.array().cast("array<string>")
-    counted = keyed.withColumn("n_words", F.size(words(F.col("text"))).cast("bigint"))
+    counted = keyed.withColumn("n_words", F.size(words(F.col(own_text))).cast("bigint"))
     if not found:
         return counted.drop(*KEY).withColumns({"n_hit": F.lit(0).cast("bigint"), "items": none})
     hits = stored(reduce(DataFrame.unionByName, found), "benchmark_hits")

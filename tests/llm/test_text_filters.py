@@ -119,3 +119,15 @@ def test_token_counts_equal_the_library(spark):
     got = [r[0] for r in docs.select(tokens.token_count(spark, path)(F.col("text"))).collect()]
     tokenizer = Tokenizer.from_file(path)
     assert got == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts] + [0]
+
+
+def test_long_pieces_are_counted_but_not_remembered():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    long = ["\u4e2d\u6587" * (100 + i) for i in range(300)]
+    texts = [f"word {t} end  of {t}\n" for t in long] + ["", " ", "word end"] * 200 + ["a" * 70_000]
+    known: dict[str, int] = {}
+    found = list(tokens._counts(texts, tokenizer.encode_batch_fast, known))
+    assert found == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert "word" in known and max(map(len, known)) <= tokens.MEMO_LENGTH

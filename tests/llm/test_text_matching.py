@@ -107,6 +107,18 @@ def test_contamination_equals_brute_force(spark):
     assert len(found) == 2 * len(texts)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == expected
 
+    names = ("n_hit", "items", "n_words", "text_hash", "at", "w", "c0")
+    clashing = docs.select("doc_id", "text", *(F.lit(5).alias(c) for c in names))
+    items = spark.createDataFrame([(*i, 1) for i in items], "item_id bigint, text string, w int")
+    again = decontamination.contamination(clashing, items).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in again} == expected
+    assert all(r.text_hash == r.at == r.w == r.c0 == 5 for r in again)
+    clean = decontamination.without_contaminated(clashing, items)
+    assert clean.columns == clashing.columns
+    left = clean.collect()
+    assert sorted(r.doc_id for r in left) == sorted(2 * [i for i, (_, n_hit, _) in expected.items() if not n_hit])
+    assert all(r[c] == 5 for r in left for c in names)
+
 
 def test_shared_passages_stay_once(spark):
     draw = random.Random(4)
@@ -209,11 +221,33 @@ def test_mix_reaches_its_targets(spark):
     assert empty.count() == 0
 
 
+def test_mix_of_very_many_sources(spark):
+    """Slots go to the source in whose part of the cumulative weights their point lies."""
+    rows = [(i, f"s{i % 3000:04}", "w " * (1 + i % 40)) for i in range(9000)] + [(9000 + i, "s0007", "w " * 400) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    targets = mixing.source_targets(sizes, (5, 2, 1), 3).cache()
+    slots = mixing.slot_schedule(targets, 16).where("slot > 0").collect()
+    keyed = targets.where("quota > 0").select(F.xxhash64("source", F.col("source").isNull()).alias("key"), "low", "high").collect()
+    total = max(r.high for r in keyed)
+    ends = sorted((r.low, r.high, r.key) for r in keyed)
+    starts = np.array([low for low, _, _ in ends])
+    expected = set()
+    for slot in range(1, int(total // 16) + 1):
+        point = slot * mixing.GOLDEN % 1 * total
+        low, high, key = ends[np.searchsorted(starts, point, side="right") - 1]
+        if low <= point < high:
+            expected.add((slot, key))
+    assert len(slots) == len(expected) > 3000
+    assert {(r.slot, r.source_key) for r in slots} == expected
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None)]
     rows = [(1, n, *t) for n, t in enumerate(talk[:2])] + [(2, n, *t) for n, t in enumerate(talk)] * 2
     rows += [(3, n, *t) for n, t in enumerate(talk)] + [(4, 0, "user", "hello"), (None, 0, "user", "lost"), (5, None, None, None)]
     turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id bigint, turn int, role string, text string, line string")
+    turns = turns.withColumns({"n_turns": F.lit("x"), "copies": F.lit("x")})
     found = {r.conv_id: r for r in chat.render(turns).collect()}
     assert sorted(found) == [2, 4, 5]
     assert (found[2].n_turns, found[2].copies) == (3, 2)
@@ -223,6 +257,21 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert chat.render(turns.limit(0)).count() == 0
 
 
+def test_rendered_conversations_equal_brute_force(spark):
+    draw = random.Random(10)
+    # Made-up talks of few different words, so many begin alike.
+    talks = {i: [(draw.choice(["user", "assistant"]), draw.choice(["a", "b", None])) for _ in range(draw.randint(1, 5))] for i in range(150)}
+    rows = [(i, n, *t) for i, talk in talks.items() for n, t in enumerate(talk)]
+    found = chat.render(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    expected = set()
+    for i, talk in talks.items():
+        equal = [j for j, other in talks.items() if other == talk]
+        if i == min(equal) and not any(len(t) > len(talk) and t[: len(talk)] == talk for t in talks.values()):
+            text = "\n".join(f"<|im_start|>{role}\n{said or ''}<|im_end|>" for role, said in talk)
+            expected.add((i, len(talk), len(equal), text))
+    assert {(r.conv_id, r.n_turns, r.copies, r.text) for r in found} == expected
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     rows = draw.normal(size=(300, 8)).round(2).tolist()
@@ -240,6 +289,21 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(asked.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_in_many_blocks(spark, monkeypatch):
+    """Rings whose vectors and queries both fall into several blocks."""
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 8)
+    whole = np.random.default_rng(7).integers(-50, 50, (500, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id bigint, vector array<bigint>")
+    found = topk.top_k(vectors, F.col("vec_id") % 2 == 0, k=3, pivots=2).collect()
+    score = whole @ whole.T
+    expected = []
+    for q in range(0, 500, 2):
+        best = sorted((-int(score[q, i]), i) for i in range(500) if i != q)[:3]
+        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_a_text_of_very_many_short_lines(spark):
     """Work on a text grows with its lines, not with their square."""
     passage = "\n".join(f"shared {i}" for i in range(40))
