@@ -17,6 +17,7 @@ from creditlake.llm.storage import stored
 
 GOLDEN = 0.6180339887498949
 SLOT_RUN = 1 << 14  # slots numbered by one window
+CELLS = 1 << 10  # parts of the cumulative weights, at least
 BUCKETS = 1 << 10  # shuffled runs of documents of each source
 
 
@@ -74,8 +75,12 @@ def slot_schedule(targets: DataFrame, slot_words: int) -> DataFrame:
     n = int(total // slot_words)
     point = F.expr(f"(slot * {GOLDEN}D) % 1D") * F.lit(float(total))
     drawn = spark.range(1, n + 1).select(F.col("id").alias("slot"), point.alias("point"))
-    bounds = F.broadcast(owed) if owed.count() <= 10_000 else owed
-    slots = drawn.join(bounds, (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))).select("slot", "source_key")
+    # Both sides are cut into cells of equal width, so a slot meets only the few sources of its cell.
+    cells = max(CELLS, 4 * owed.count())
+    cell = lambda at: F.floor(F.col(at) / F.lit((total or 1.0) / cells))
+    bounds = owed.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
+    inside = (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))
+    slots = drawn.withColumn("cell", cell("point")).join(bounds, "cell").where(inside).select("slot", "source_key")
     run = F.floor(F.col("slot") / SLOT_RUN)
     slots = slots.unionByName(owed.select(F.lit(0).cast("bigint").alias("slot"), "source_key"))
     counts = slots.groupBy("source_key", run.alias("run")).agg(F.count("*").alias("n"))
@@ -127,6 +132,7 @@ def mix_sources(
     source_size, target (its source's) and taken, the words that the mix takes from it with
     repeats counted.  The second is the mix: for each slot the documents it takes words from,
     with the first word and the number of words.  Documents without words are never taken.
+    Rows that repeat a doc_id, and rows without one, count as documents of their own.
     A source's taken words add up to its target, rounded, and reruns give the same mix.
     """
     sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")

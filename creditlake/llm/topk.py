@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from creditlake.llm.storage import stored
 
 RINGS = 12
-BLOCK_ROWS = 4096  # vectors or queries of a ring that one task compares at a time
+BLOCK_ROWS = 4096  # vectors of a ring that one task compares at a time
+QUERY_ROWS = 1 << 16  # queries of a ring that one task holds
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -140,10 +141,21 @@ def _visits(asked: DataFrame, bounds: np.ndarray, centre, width: int, longest: f
 
 def _compared(visits: DataFrame, index: DataFrame, bounds: np.ndarray, width: int, k: int) -> DataFrame:
     """The best k + 1 scores of every visit, comparing blocks of a ring with blocks of its queries."""
-    parts = F.create_map(*[F.lit(x) for c, r, _, _, n in bounds.tolist() for x in (f"{c:.0f} {r:.0f}", int(n // BLOCK_ROWS) + 1)])
-    of_ring = F.get(F.array(F.element_at(parts, F.concat_ws(" ", "cell", "ring"))), F.lit(0))
-    part = F.pmod(F.xxhash64("vec_id"), of_ring).cast("int")
-    everywhere = F.explode(F.sequence(F.lit(0), of_ring - 1))
+    asking = visits.groupBy("cell", "ring").agg(F.count("*")).collect()  # at most one row per ring
+    n_queries = {(c, r): n for c, r, n in asking}
+    blocks = visits.sparkSession.createDataFrame(
+        [(int(c), int(r), int(n // BLOCK_ROWS) + 1, n_queries[c, r] // QUERY_ROWS + 1) for c, r, _, _, n in bounds.tolist() if (c, r) in n_queries],
+        "cell int, ring int, parts int, shares int",
+    )
+
+    def spread(rows: DataFrame, own: str, split: str, number: str, others: str, other: str) -> DataFrame:
+        """Rows in one of their own blocks, once for every block of the other side."""
+        return (
+            rows.join(F.broadcast(blocks), ["cell", "ring"])
+            .withColumn(number, F.pmod(F.xxhash64(own), split).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+            .drop("parts", "shares")
+        )
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         ids, asked = rows["vec_id"].to_numpy(), queries["query"].to_numpy()
@@ -159,11 +171,11 @@ def _compared(visits: DataFrame, index: DataFrame, bounds: np.ndarray, width: in
         query, found, score = map(np.concatenate, zip(*out, strict=True)) if out else (np.zeros(0, int),) * 3
         return pa.table({"query": query.astype(np.int64), "vec_id": found.astype(np.int64), "score": score.astype(np.int64)})
 
-    keys = ["cell", "ring", "part"]
+    keys = ["cell", "ring", "part", "share"]
     return (
-        visits.withColumn("part", everywhere)
+        spread(visits, "query", "shares", "share", "parts", "part")
         .groupBy(*keys)
-        .cogroup(index.withColumn("part", part).groupBy(*keys))
+        .cogroup(spread(index, "vec_id", "parts", "part", "shares", "share").groupBy(*keys))
         .applyInArrow(compare, "query bigint, vec_id bigint, score bigint")
     )
 
