@@ -59,6 +59,11 @@ def utc_month(c) -> Column:
     return F.from_utc_timestamp(F.date_trunc("month", F.to_utc_timestamp(_col(c), zone)), zone)
 
 
+def utc_date(c) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))
+
+
 def missing_count(cols: Iterable) -> Column:
     """Number of NULL cells among ``cols`` (0 .. len(cols))."""
     return _sum_int([_col(c).isNull().cast("int") for c in cols])

@@ -135,6 +135,34 @@ def segment_cutoffs(scored: DataFrame, payoffs: Payoffs = Payoffs(), segment: st
     )
 
 
+SIGNIFICANT = 3.841  # 95% point of the chi-squared distribution with one degree of freedom
+
+
+def winner_significance(scored: DataFrame) -> DataFrame:
+    """McNemar's test of each run's selected model against every other on the same test applications.
+
+    Only applications on which just one of two models is right tell them apart.  A NULL
+    prediction is wrong, rows without a target are left out, and repeated rows count once.
+    """
+    best = selection.select_best_model(scored).select("run_id", F.col("model_name").alias("selected_model"))
+    test = scored.where("eval_set = 'test' and target is not null")
+    right = F.col("prediction").eqNullSafe(F.col("target").cast("double"))
+    judged = test.groupBy(*DECISION).agg(F.any_value(right).alias("is_right")).join(best, "run_id")
+    is_selected = F.col("model_name") == F.col("selected_model")
+    selected = judged.where(is_selected).select("run_id", spec.KEY_COL, F.col("is_right").alias("selected_right"))
+    pairs = judged.where(~is_selected).join(selected, ["run_id", spec.KEY_COL])
+    ours, theirs = F.col("selected_right"), F.col("is_right")
+    counts = pairs.groupBy("run_id", "selected_model", F.col("model_name").alias("other_model")).agg(
+        F.count_if(ours & theirs).alias("both_right"),
+        F.count_if(ours & ~theirs).alias("only_selected_right"),
+        F.count_if(~ours & theirs).alias("only_other_right"),
+        F.count_if(~ours & ~theirs).alias("both_wrong"),
+    )
+    b, c = (F.col(n).cast("double") for n in ("only_selected_right", "only_other_right"))
+    statistic = F.coalesce(F.try_divide((b - c) * (b - c), b + c), F.lit(0.0))
+    return counts.withColumn("statistic", statistic).withColumn("is_significant", F.col("statistic") > SIGNIFICANT)
+
+
 def officer_note_profile(labelled_feed: DataFrame) -> DataFrame:
     """How often, how long and in which script officers write notes, per branch and decision.
 

@@ -62,6 +62,11 @@ def latest_versions(df: DataFrame, key: str = spec.KEY_COL, version: str = spec.
     )
 
 
+def distinct_versions(raw: DataFrame, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every version of every application once, with its applicant fields as delivered."""
+    return raw.select(s.key, s.version, *s.applicant_fields).dropDuplicates([s.key, s.version])
+
+
 def current_feature_rows(raw: DataFrame, s: ColumnSpec = DEFAULT_SPEC) -> DataFrame:
     """Current version of each application, parsed, labelled, split and featurised.
 

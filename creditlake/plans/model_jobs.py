@@ -8,6 +8,7 @@ statistic and model is fitted on training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -17,7 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake import spec
-from creditlake.operators import importance, metrics, modeling, preprocess, sampling, selection
+from creditlake.functions.columns import utc_date
+from creditlake.operators import (
+    features,
+    importance,
+    ingest,
+    metrics,
+    modeling,
+    preprocess,
+    reasons,
+    sampling,
+    selection,
+)
 from creditlake.plans import feed_jobs
 from creditlake.sources import sinks
 
@@ -337,6 +349,58 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.publish_report(ranked, "permutation_importance", single_file=True)
 
 
+def refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each applicant field lowered or raised the score of every refused application."""
+    rows = model_rows(spark, data_dir)
+    model = modeling.load_pipeline(fit_and_save(spark, rows, ["logistic_regression"])["logistic_regression"])
+    return reasons.refusal_reasons(model, _train(rows), rows.where(F.col("split").isin("validation", "test")))
+
+
+# ---------------------------------------------------------------- backtest
+
+def retraining_backtest(spark: SparkSession, data_dir: str, at_once: int = 4) -> DataFrame:
+    """A random forest retrained each quarter (UTC), tried on the applications new in that quarter.
+
+    It learns from each application's latest version that landed before the quarter.  The
+    earliest quarter's model is tried on every quarter too (``frozen_auc``), which shows what
+    retraining gains.  Quarters without labelled new applications, or before both classes have
+    landed, give no row.  ``at_once`` quarters are trained at a time.
+    """
+    parsed = ingest.add_binary_label(
+        ingest.cast_numeric_fields(features.distinct_versions(feed_jobs.read_feed(spark, data_dir))), bucket=None
+    )
+    featured = preprocess.model_input(features.add_derived_features(parsed, lineage_step=None))
+    quarter = F.trunc(utc_date(spec.VERSION_COL), "quarter").alias("quarter_start")
+    versions = sinks.stored(featured.select("*", quarter), "versions")
+    first = versions.groupBy(KEY).agg(F.min(spec.VERSION_COL).alias(spec.VERSION_COL))
+    new = sinks.stored(versions.join(first, [KEY, spec.VERSION_COL]).where("target is not null"), "first_versions")
+
+    def fit(start):
+        known = features.latest_versions(versions.where(F.col("quarter_start") < F.lit(start)))
+        with fit_frame(known.where("target is not null"), at_once) as train:
+            classes = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+            if len(classes) < 2:
+                return None
+            forest = modeling.model_pipeline(modeling.FIXED_MODELS["random_forest"]())
+            return start, sum(classes.values()), forest.fit(preprocess.fill_empty_columns(train))
+
+    quarters = sorted(r.quarter_start for r in new.select("quarter_start").distinct().collect())
+    with ThreadPoolExecutor(at_once) as pool:
+        fits = [found for found in pool.map(fit, quarters) if found]
+    sizes = spark.createDataFrame([(start, n) for start, n, _ in fits], "quarter_start date, training_rows bigint")
+    keep = ("quarter_start", "target")
+    scored = [modeling.score(model, new.where(F.col("quarter_start") == F.lit(start)), keep) for start, _, model in fits]
+    by = ["quarter_start"]
+    unscored = new.select(*keep, *(F.lit(None).cast("double").alias(c) for c in ("prediction", "probability"))).where("false")
+    own = sinks.stored(sampling.union_strata([unscored, *scored]), "backtest_scores")
+    quality = metrics.exact_auc(own, by).select(*by, "auc").join(metrics.accuracy(own, by), by)
+    profit = metrics.add_expected_profit(metrics.confusion_matrix(own, by)).select(*by, "expected_profit")
+    frozen = metrics.exact_auc(modeling.score(fits[0][2], new, keep) if fits else own, by).select(*by, F.col("auc").alias("frozen_auc"))
+    return sizes.join(quality, by).join(profit, by).join(frozen, by).select(
+        *by, "training_rows", F.col("rows").alias("test_rows"), "auc", "frozen_auc", "accuracy", "expected_profit"
+    )
+
+
 # --------------------------------------------------------------- baselines
 
 def fit_baselines(spark: SparkSession, rows: DataFrame, forest_depth: int = 12):
@@ -347,8 +411,6 @@ def fit_baselines(spark: SparkSession, rows: DataFrame, forest_depth: int = 12):
     with numerics median-filled and categoricals mode-filled, ready to score.
     The three fits run concurrently.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     filled = _filled_for_baselines(rows)
     results = {}
     with persisted(filled):

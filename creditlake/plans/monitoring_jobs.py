@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators import decisions, ingest, monitoring, selection
+from creditlake.operators import decisions, features, ingest, monitoring, preprocess, quarantine, selection, stability
 from creditlake.plans import evaluation_jobs, feed_jobs
 from creditlake.sources import sinks
 
@@ -64,3 +64,20 @@ def segment_cutoff_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 def officer_note_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share, length and script of officer notes per branch and decision."""
     return decisions.officer_note_profile(feed_jobs.parsed_feed(spark, data_dir))
+
+
+def winner_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's selected model decides better than the others, or was only luckier."""
+    return decisions.winner_significance(evaluation_jobs.read_predictions(spark, data_dir))
+
+
+def field_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each applicant field has moved from the training data, month by month."""
+    versions = sinks.stored(features.distinct_versions(feed_jobs.read_feed(spark, data_dir)), "versions")
+    train = sinks.stored(preprocess.training_only(features.current_feature_rows(versions)), "training_rows")
+    return stability.field_stability(ingest.cast_numeric_fields(versions), train)
+
+
+def unreadable_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable cells of the feed with their landing files, kept in a table of their own."""
+    return sinks.stored(quarantine.unreadable_cells(feed_jobs.read_feed(spark, data_dir)), "unreadable_cells")

@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 NUMERIC_COLS = ["A2", "A3", "A8", "A11", "A14", "A15"]
 # Applicant fields kept as text levels.
 CATEGORICAL_COLS = ["A1", "A4", "A5", "A6", "A7", "A9", "A10", "A12", "A13"]
+# Categorical fields that hold either ``t`` or ``f``.
+FLAG_COLS = ["A9", "A10", "A12"]
 # Applicant fields A1 .. A15 in feed order (the label A16 excluded).
 FEATURE_FIELDS = [f"A{i}" for i in range(1, 16)]
 LABEL_COL = "A16"

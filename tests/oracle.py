@@ -25,6 +25,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        if pd.api.types.infer_dtype(s, skipna=True) == "date":
+            out[c] = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
     return out
