@@ -23,15 +23,25 @@ GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public L
 CC = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 
 
+def _named(*identifiers: str) -> list[str]:
+    """Lines that name a licence by its SPDX identifier."""
+    return [f"{label}: {name}" for name in identifiers for label in ("SPDX-License-Identifier", "License")]
+
+
 def _gnu(short: str, version: str) -> list[str]:
     """Usual notices of a GNU licence."""
     name, number = GNU[short], version.removesuffix(".0")
+    published = {"2.0": "June 1991", "2.1": "February 1999", "3.0": "19 November 2007" if short == "AGPL" else "29 June 2007"}
     return [
         f"This work is licensed under the {name}, version {number}.",
         f"under the terms of the {name} as published by the Free Software Foundation, version {number}",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
         f"by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
-        *(f"SPDX-License-Identifier: {short}-{version}{end}" for end in ("", "-only", "-or-later")),
+        f"{name} Version {number}, {published[version]}",
+        f"Licensed under {short}v{number}.",
+        f"Released under the {short} v{number}.",
+        f"Licensed under the GNU {short} version {number}.",
+        *_named(*(f"{short}-{version}{end}" for end in ("", "-only", "-or-later"))),
     ]
 
 
@@ -43,7 +53,7 @@ def _creative_commons(parts: str, version: str) -> list[str]:
         f"CC {parts} {version}",
         f"Licensed under CC {parts} {version}.",
         f"This work is licensed under a Creative Commons {name} {version} {kind} License.",
-        f"SPDX-License-Identifier: CC-{parts}-{version}",
+        *_named(f"CC-{parts}-{version}"),
     ]
 
 
@@ -53,36 +63,49 @@ NOTICES = {
         "Released under the MIT License.",
         "This project is licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
+        *_named("MIT"),
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
+        *_named("Apache-2.0"),
     ],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "governed by a BSD-style license",
+        "Distributed under a BSD-style license.",
+        *_named("BSD-2-Clause", "BSD-3-Clause"),
     ],
     "ISC": [
         "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-        "SPDX-License-Identifier: ISC",
+        *_named("ISC"),
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
+        *_named("MPL-2.0"),
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        *_named("EPL-2.0"),
+    ],
+    "EUPL-1.2": [
+        "Licensed under the EUPL, Version 1.2.",
+        "Licensed under the European Union Public Licence, version 1.2.",
+        *_named("EUPL-1.2"),
     ],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain.",
-        "SPDX-License-Identifier: Unlicense",
+        *_named("Unlicense"),
     ],
     "CC0-1.0": [
         "Released under CC0 1.0.",
         "This work is dedicated to the public domain under CC0 1.0 Universal.",
-        "SPDX-License-Identifier: CC0-1.0",
+        *_named("CC0-1.0"),
     ],
     **{f"{n}-{v}": _gnu(n, v) for n, v in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
     **{
@@ -98,16 +121,32 @@ NOTICES = {
         "The general public is free to use this work of the foundation.",
     ],
 }
+#: Headings of licence texts, which count only if they stand alone on a line.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD": ["BSD 2-Clause License", "BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+}
 FAMILIES = list(NOTICES)
 FOUND = "array<struct<paragraph:int,family:string,probability:double,similarity:double,confirmed:boolean,text:string>>"
 
 
 #: What tells alike licences apart: the kind of GNU licence, the parts of a Creative Commons one, and versions.
 KIND = re.compile(r"\b(lesser general|lgpl|affero|agpl)|\b(?:by|attribution)((?:-(?:sa|nc|nd|sharealike|noncommercial|noderivatives|noderivs))*)\b")
-VERSION = re.compile(r"(?:version|license|apache|gpl|mpl|cc0|v|\b(?:by|attribution)(?:-[a-z]+)*)[ -]?(\d(?:\.\d)?)(?!\d)")
+VERSION = re.compile(r"(?:version|license|apache|pl|cc0|v|\b(?:by|attribution)(?:-[a-z]+)*)[ -]?(\d(?:\.\d)?)(?!\d)")
 SAME = {"lesser general": "lgpl", "affero": "agpl", "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd"}
 
 
+#: A clause that says which licence does not hold, up to where the sentence turns or ends.
+REFUSED = re.compile(
+    r"\b(?:not|never|no longer|neither|cannot be|(?:is|are|was)n['’]t)\b\W+(?:\w+\W+){0,2}?"
+    r"(?:licen[sc]ed|released|distributed|available|covered|governed|published|under|subject)\b"
+    r"(?:(?!\bbut\b|\binstead\b|\brather\b|[.,;:!?](?!\w)).)*"
+)
+#: Licence identifiers that are joined to one expression.
+EXPRESSION = re.compile(r"[\w.+-]+(?:\)* (?:OR|AND) \(*[\w.+-]+)+")
+
+
 def _marks(text: str) -> tuple[set[str], set[str]]:
     """Kinds and versions of the licences that words in lower case name, each in one spelling."""
     names = [x for gnu, parts in KIND.findall(text) for x in (gnu, *parts.split("-")) if x]
@@ -129,6 +168,14 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def _granting(line: str) -> list[str]:
+    """The words of a line without what it says about licences that do not hold."""
+    return WORD.findall(REFUSED.sub(" ", line.lower()))
+
+
+TITLE_WORDS = {family: [_words(t) for t in titles] for family, titles in TITLES.items()}
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Weights of each n-gram for each family, and a temperature that calibrates the result."""
@@ -166,13 +213,17 @@ def fit_licences(documents: DataFrame, sample: int = 2000) -> LicenceModel:
     rows.sort()
     grams = {f: [set(ngrams(_words(n))) for n in notices] for f, notices in NOTICES.items()}
     examples = [(_words(r.p), UNKNOWN) for r in rows if max(_similarity(_words(r.p), grams[f]) for f in FAMILIES) < 0.5]
+    headings = [words for titles in TITLE_WORDS.values() for words in titles]
+    examples += [(words, family) for family, titles in TITLE_WORDS.items() for words in titles for _ in range(20)]
     for family, notices in NOTICES.items():
         for words in map(_words, notices):
             examples += [(words, family)] * 5
             examples += [(words[:i] + words[i + 1 :], family) for i in range(len(words)) if len(words) > 4]
             examples += [([*around, *words, *around[::-1]], family) for around, _ in examples[:20]]
             # Few words of a notice are no notice.
-            examples += [(words[i : i + 2], UNKNOWN) for i in range(0, len(words) - 1, 2) if len(words) > 4]
+            examples += [
+                (words[i : i + 2], UNKNOWN) for i in range(0, len(words) - 1, 2) if len(words) > 4 and words[i : i + 2] not in headings
+            ]
     names = sorted(set().union(*(g for own in grams.values() for g in own)))
     number = {g: i for i, g in enumerate(names)}
     x = np.zeros((len(examples), len(names) + 1))
@@ -208,7 +259,8 @@ def licence_notices(model: LicenceModel, text: Column) -> Column:
 
     A notice that is wrapped over several lines is one paragraph.  Each has the number of its
     first line from 0, family, probability, similarity to the nearest notice of
-    the family, whether that confirms it, and its text.  NULL and empty texts have none.
+    the family, whether that confirms it, and its text.  Licences joined by OR or AND are all
+    given, and those that a clause says do not hold are not.  NULL and empty texts have none.
     """
     grams = {f: [set(ngrams(_words(n))) for n in notices] for f, notices in NOTICES.items()}
     # Without any of these a paragraph cannot hold most of a notice.
@@ -248,28 +300,39 @@ def _judged(words: list[str], model: LicenceModel, grams: dict) -> tuple[str, fl
         return UNKNOWN, float(chance.max()), 0.0, False
     marks = _marks(" ".join(words))
     family = next((f for f in likely if _fits(f, marks)), likely[0])
-    alike = _similarity(words, grams[family])
+    alike = 1.0 if words in TITLE_WORDS.get(family, []) else _similarity(words, grams[family])
     return family, float(chance[FAMILIES.index(family)]), alike, alike >= CONFIRMED and _fits(family, marks)
 
 
+def _joined(line: str, model: LicenceModel, grams: dict) -> list[tuple[str, float, float, bool]]:
+    """Every licence of an expression such as ``MIT OR Apache-2.0``; none if a part of it is unknown."""
+    for expression in EXPRESSION.findall(line):
+        names = re.findall(r"[\w.+-]+", re.sub(r" (?:OR|AND) ", " ", expression))
+        judged = {j[0]: j for j in (_judged(_words(f"SPDX-License-Identifier: {name}"), model, grams) for name in names)}
+        if all(confirmed for *_, confirmed in judged.values()):
+            return list(judged.values())
+    return []
+
+
 def _found(text: str, model: LicenceModel, grams: dict, telling: set[str]) -> list[dict]:
     out = []
     lines = text.split("\n")
     done = 0
     for i, line in enumerate(lines):
-        words = _words(line)
-        if i < done or telling.isdisjoint(words):
+        if i < done or telling.isdisjoint(_words(line)):
             continue
+        words = _granting(line)
         best, end = _judged(words, model, grams), i + 1
         # A notice may go on in the next lines; the lines that hold most of it count.
         j = i + 1
-        while j < len(lines) and len(words) < LONGEST and (more := _words(lines[j])) and len(more) < LONGEST:
+        while j < len(lines) and len(words) < LONGEST and (more := _granting(lines[j])) and len(more) < LONGEST:
             words, j = words + more, j + 1
             longer = _judged(words, model, grams)
             if longer[3] and (not best[3] or longer[0] == best[0] and longer[2] > best[2]):
                 best, end = longer, j
-        family, probability, alike, confirmed = best
-        if family != UNKNOWN:
+        for family, probability, alike, confirmed in _joined(line, model, grams) or [best]:
+            if family == UNKNOWN:
+                continue
             done = end
             out.append(
                 {

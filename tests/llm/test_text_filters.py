@@ -109,6 +109,62 @@ def test_licence_versions_kinds_and_wrapped_notices(spark):
     assert [(r.doc_id, r.paragraph, r.family, r.confirmed, r.text) for r in found] == expected
 
 
+def scanned(spark, texts: list[str]) -> list[set[str]]:
+    """Confirmed licences of each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = licences.fit_licences(docs)
+    found = docs.select("doc_id", F.inline(licences.licence_notices(model, F.col("text")))).where("confirmed").collect()
+    return [{r.family for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_licence_short_forms_headings_and_expressions(spark):
+    texts = {
+        "Licensed under GPLv2": {"GPL-2.0"},
+        "License: GPL-3.0": {"GPL-3.0"},
+        "MIT License\n\nCopyright (c) 2020 A. Person": {"MIT"},
+        "        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007": {"GPL-3.0"},
+        "      Apache License\n   Version 2.0, January 2004\nhttp://www.apache.org/licenses/": {"Apache-2.0"},
+        "Use of this source code is governed by a BSD-style license.": {"BSD"},
+        "MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause)": {"GPL-2.0", "BSD"},
+        "This project is *not* licensed under the MIT License.": set(),
+        "The code isn't released under the GPL v3 but is licensed under the Apache License, Version 2.0.": {"Apache-2.0"},
+        "We compared the MIT License with others.": set(),
+        "FOR A PARTICULAR PURPOSE OR USE": set(),
+    }
+    assert scanned(spark, list(texts)) == list(texts.values())
+
+
+def test_licence_notices_in_other_words(spark):
+    """Wordings that the scan was not trained on."""
+    granted = {
+        "All files here are licensed under the MIT License unless stated otherwise.": "MIT",
+        "The module was released under the MIT license in 2019.": "MIT",
+        "Documentation is available to you, licensed under the Apache License, Version 2.0, by its authors.": "Apache-2.0",
+        "Our firmware is licensed under GPLv3 and later.": "GPL-3.0",
+        "The plug-in is licensed under LGPLv3.": "LGPL-3.0",
+        "The server is licensed under AGPLv3.": "AGPL-3.0",
+        "Text and pictures: licensed under CC BY-SA 4.0 by the museum.": "CC-BY-SA-4.0",
+        "The driver code is distributed under a BSD-style license, see below.": "BSD",
+        "These files are subject to the terms of the Mozilla Public License, version 2.0.": "MPL-2.0",
+        "The plans are licensed under the EUPL, version 1.2.": "EUPL-1.2",
+    }
+    others = [
+        "She got her fishing license from the public office.",
+        "The village was released from the terms of the old treaty.",
+        "Version 2.0 of the map shows the public gardens.",
+        "The tool was never released under the MIT License.",
+        "This text is no longer available under CC BY 4.0.",
+        "The Apache helicopter flew over the river in January 2004.",
+        "MIT and other universities study free software.",
+        "All rights reserved, no copies without permission.",
+    ]
+    found = scanned(spark, [*granted, *others])
+    right = sum(f == {family} for f, family in zip(found, granted.values()))
+    claimed = sum(map(len, found))
+    assert right / len(granted) >= 0.9 and right / claimed >= 0.9, found
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
