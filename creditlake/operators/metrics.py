@@ -204,6 +204,10 @@ def _fanout_partitions(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
+#: Rows of one score that a task copies for every bootstrap replicate.
+ROWS_PER_SCORE = 4096
+
+
 def bootstrap_auc_interval(
     scored: DataFrame,
     by: Sequence[str] = ("run_id", "model_name"),
@@ -235,8 +239,14 @@ def bootstrap_auc_interval(
         .agg(F.count(F.lit(1)).alias("_mult"))
     )
     rep_salt = F.concat(F.lit(f"{salt}:"), F.col("_rep").cast("string"))
+    # Equal scores are brought onto one task before the copies are made, so that it can sum them;
+    # a score that very many rows share is dealt over several tasks.
+    shared = rows.groupBy(*by, probability).agg(F.count(F.lit(1)).alias("_n"))
+    part = F.pmod(F.xxhash64(key), F.ceil(F.col("_n") / F.lit(ROWS_PER_SCORE)))
     hashed = (
-        rows.repartition(_fanout_partitions(scored))
+        rows.join(shared, [*by, probability])
+        .withColumn("_part", part)
+        .repartition(_fanout_partitions(scored), *by, probability, "_part")
         .withColumn("_rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
         .withColumn("_h", key_hash(rep_salt, key))
     )
