@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import random
 
@@ -13,6 +14,7 @@ from creditlake.functions import columns
 from creditlake import spec
 from creditlake.functions import parse_decimal, poisson_weight
 from creditlake.functions.columns import POISSON_CUTOFFS
+from creditlake.functions.digests import md5_heads
 from creditlake.operators import features, ingest, metrics, preprocess, sampling, scaling, selection
 from creditlake.sources import readers
 
@@ -225,6 +227,26 @@ def test_bootstrap_interval_is_ordered_and_partition_independent(spark):
     assert (s.replicates, s.low, s.median, s.high) == (0, None, None, None)
 
 
+def test_bootstrap_sums_rows_before_they_are_sent_and_keeps_every_tie(spark):
+    rows = [("m", i, i % 3 % 2, 0.5 if i < 1500 else i % 7 / 10) for i in range(2500)]
+    df = spark.createDataFrame(rows, "model_name string, application_id bigint, target int, probability double")
+    found = metrics.bootstrap_auc_interval(df, by=["model_name"], replicates=3, quantiles=(0.0, 0.5, 1.0))
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # no copy of a row per replicate
+    weighted = df.crossJoin(spark.range(3).withColumnRenamed("id", "rep")).withColumn(
+        "h", columns.key_hash(F.concat(F.lit("boot:"), F.col("rep").cast("string")), "application_id")
+    )
+    copies = weighted.withColumn("copy", F.explode(F.array_repeat(F.lit(1), poisson_weight("h"))))
+    expected = sorted(r.auc for r in metrics.exact_auc(copies, by=["rep"]).collect())
+    assert list(found.first()[2:]) == pytest.approx(expected, abs=1e-12)
+
+
+def test_digests_of_many_texts_equal_hashlib():
+    prefixes, texts = [b"", b"boot:1:", b"boot:12:", b"x" * 50], [b"", b"7", "\u00e4\0".encode(), b"123456"]
+    found = md5_heads(prefixes, texts)
+    expected = [[int(hashlib.md5(p + t).hexdigest()[:8], 16) for t in texts] for p in prefixes]
+    assert found.tolist() == expected
+
+
 def test_selection_prefers_validation_auc_then_accuracy_then_name(spark):
     rows = [
         (1, "b", "validation", 1, 0.9, 1.0), (1, "b", "validation", 0, 0.1, 0.0),
