@@ -63,3 +63,12 @@ def test_fallback_passes_over_any_unreadable_source(spark, small_dir, scratch_di
     good = readers.table_path(small_dir, "credit_applications")
     _, used = readers.read_with_fallback(spark, ["hdfs://no-such-host.invalid/feed", corrupt, good])
     assert used == good
+
+
+def test_partitioned_tables_are_written_without_sorting_a_task_share(spark, scratch_dir):
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id", "id % 3 AS bucket")
+    before = spark.conf.get(sinks.WRITERS_CONF)
+    path = sinks.write_partitioned_parquet(rows, os.path.join(scratch_dir, "table"), "bucket")
+    plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in plans.last().physicalPlanDescription()
+    assert spark.read.parquet(path).groupBy("bucket").count().collect() and spark.conf.get(sinks.WRITERS_CONF) == before
