@@ -51,3 +51,7 @@ def test_baselines_report_three_models(spark, small_dir):
     assert sorted(r.model for r in rows) == ["sk_gradient_boosting", "sk_logistic", "sk_random_forest"]
     for r in rows:
         assert r.test_auc >= 0.75 and 0.0 <= r.test_accuracy <= 1.0 and r.training_seconds > 0
+
+
+def test_fewer_models_are_fitted_at_a_time_over_very_many_rows():
+    assert [modeling.fits_at_once(n, 8) for n in (0, 10_000, 8_000_000, 10**9)] == [8, 8, 2, 1]
