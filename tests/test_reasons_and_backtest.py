@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlake import spec
+from creditlake.operators import features
 from creditlake.plans import feed_jobs, model_jobs
 from tests.oracle import duckdb_frame
 
@@ -69,3 +70,17 @@ def test_backtest_counts_and_laws(spark, small_dir):
     assert len(rows) > 2 and rows[0].auc == rows[0].frozen_auc
     assert all(r.auc > 0.7 and 0.5 < r.accuracy <= 1 for r in rows)
     assert any(r.auc != r.frozen_auc for r in rows[1:])
+
+
+def test_version_spans_give_the_latest_version_at_any_time(spark, small_dir):
+    feed = feed_jobs.read_feed(spark, small_dir)
+    spans = features.version_spans(feed.union(feed)).cache()
+    versions = features.distinct_versions(feed)
+    assert spans.count() == versions.count()
+    for day in ("2025-07-01", "2026-03-01"):
+        then = F.lit(day).cast("timestamp")
+        expected = features.latest_versions(versions.where(F.col("loaded_at") < then))
+        found = spans.where((F.col("loaded_at") < then) & (F.coalesce("next_version", then) >= then)).select(*expected.columns)
+        assert expected.count() == found.count() > 0
+        assert expected.exceptAll(found).count() == 0
+    assert spans.where("is_first").count() == feed.select("application_id").distinct().count()
