@@ -1,9 +1,9 @@
 """Merge feed batches into a table holding the latest version of each application.
 
 The table is Parquet, partitioned by a hash bucket of the key.  A merge reads
-only the buckets the batch touches (partition pruning), keeps the latest
-version per key over old and new rows, cuts the lineage with a reliable
-checkpoint, and overwrites just those buckets (dynamic partition overwrite).
+only the buckets for which the batch has news (partition pruning), keeps the latest
+version per key over old and new rows, stores them as a compressed table of
+their own, and overwrites just those buckets from it (dynamic partition overwrite).
 Versions compare by ``loaded_at``, so a batch that arrives late never
 replaces a later version, and merging the same batch again changes nothing.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditlake import spec
 from creditlake.operators import features, ingest
+from creditlake.sources import sinks
 
 BUCKET = "key_bucket"
 LATEST_COLUMNS = (
@@ -41,27 +42,20 @@ def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
         return None
 
 
-def _materialise(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
-    """Cut the merged frame's lineage from the table it is about to overwrite.
-
-    A reliable checkpoint when the session has a checkpoint folder, else a
-    staging copy written next to the table (replaced by the next merge).
-    """
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    staging = f"{table_path.rstrip('/')}_staging"
-    df.write.mode("overwrite").parquet(staging)
-    return spark.read.parquet(staging)
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, num_buckets: int = 64) -> None:
     """Insert new applications and replace older versions in the table at ``table_path``."""
     incoming = prepare_batch(batch, num_buckets)
     existing = _existing(spark, table_path)
     if existing is not None:
+        known = existing.select(spec.KEY_COL, F.col(spec.VERSION_COL).alias("known"))
+        news = F.col("known").isNull() | (F.col(spec.VERSION_COL) > F.col("known"))
+        incoming = incoming.join(known, spec.KEY_COL, "left").where(news).drop("known")
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
         incoming = incoming.unionByName(existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns))
-    merged = _materialise(spark, features.latest_versions(incoming), table_path)
+    # The table's own files are among the input, so the merged rows are stored apart before it is overwritten.
+    merged = sinks.stored(features.latest_versions(incoming), "merged_applications")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlake.plans import feed_jobs, reference_sql, stream_jobs
+from creditlake.sources import sinks
 from creditlake.streaming import latest
 from tests.oracle import assert_same_rows
 
@@ -66,3 +67,16 @@ def test_stream_of_a_folder_table_resumes_where_it_stopped(spark, small_dir, scr
         assert summary == feed_jobs.quality_summary(spark, scratch_dir).select(*summary.asDict()).first()
     finally:
         spark.conf.unset("spark.creditlake.state.dir")
+
+
+def test_merge_without_news_rewrites_nothing_and_copies_are_compressed_tables(spark, small_dir, scratch_dir):
+    feed, table = feed_jobs.read_feed(spark, small_dir), os.path.join(scratch_dir, "latest")
+    parts = [feed.where(F.pmod("application_id", F.lit(2)) == i) for i in (0, 1)]
+    latest.merge_latest(spark, parts[0], table)
+    latest.merge_latest(spark, parts[1], table)
+    files = sorted(spark.read.parquet(table).inputFiles())
+    merges = sinks.committed(spark, sinks.output_dir(spark, "merged_applications").rsplit("/", 1)[0] + "/*")
+    latest.merge_latest(spark, parts[0], table)
+    assert sorted(spark.read.parquet(table).inputFiles()) == files
+    assert len(merges) >= 2
+    assert latest.read_latest(spark, table).count() == feed.select("application_id").distinct().count()
