@@ -55,3 +55,22 @@ def test_baselines_report_three_models(spark, small_dir):
 
 def test_fewer_models_are_fitted_at_a_time_over_very_many_rows():
     assert [modeling.fits_at_once(n, 8) for n in (0, 10_000, 8_000_000, 10**9)] == [8, 8, 2, 1]
+
+
+def test_learners_share_feature_vectors_that_are_made_once(spark, small_dir, monkeypatch):
+    seen = []
+
+    class Watched:
+        def __init__(self, learner):
+            self.learner = learner
+
+        def fit(self, rows):
+            seen.append((rows, rows.columns, rows.storageLevel.useMemory))
+            return self.learner.fit(rows)
+
+    names = ["logistic_regression", "random_forest"]
+    for name in names:
+        monkeypatch.setitem(modeling.FIXED_MODELS, name, lambda make=modeling.FIXED_MODELS[name]: Watched(make()))
+    model_jobs.fit_and_save(spark, model_jobs.model_rows(spark, small_dir), names)
+    assert [(columns, cached) for _, columns, cached in seen] == [(["target", "features"], True)] * 2
+    assert seen[0][0] is seen[1][0]
