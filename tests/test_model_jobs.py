@@ -57,6 +57,11 @@ def test_fewer_models_are_fitted_at_a_time_over_very_many_rows():
     assert [modeling.fits_at_once(n, 8) for n in (0, 10_000, 8_000_000, 10**9)] == [8, 8, 2, 1]
 
 
+def test_partitions_take_more_rows_over_very_many():
+    sizes = (1_000, 9_000, 130_000, 800_000, 5_000_000, 80_000_000)
+    assert [model_jobs.training_partitions(n) for n in sizes] == [1, 2, 4, 16, 20, 320]
+
+
 def test_learners_share_feature_vectors_that_are_made_once(spark, small_dir, monkeypatch):
     seen = []
 
