@@ -39,6 +39,21 @@ def test_a_single_row_stays_as_it_is(spark, small_dir):
     assert importance.shuffled_fields(one).drop("field").distinct().count() == 1
 
 
+def test_models_score_the_same_rows_together(spark, small_dir):
+    rows = model_jobs.model_rows(spark, small_dir)
+    paths = model_jobs.fit_and_save(spark, rows, ["logistic_regression", "gbt_classifier"])
+    other = model_jobs.fit_and_save(spark, rows, ["random_forest"])
+    models = {name: modeling.load_pipeline(path) for name, path in (paths | other).items()}
+    together = importance.scored_by_all(models, rows, keep=("application_id",))
+    found = {(r.model_name, r.application_id): r.probability for r in together.collect()}
+    alone = {
+        (name, r.application_id): r.probability
+        for name, model in models.items()
+        for r in modeling.score(model, rows, keep=("application_id",)).collect()
+    }
+    assert found == alone and together.count() == len(alone)
+
+
 def test_importance_laws(spark, small_dir):
     rows = model_jobs.permutation_importance(spark, small_dir).collect()
     assert len(rows) == 45
