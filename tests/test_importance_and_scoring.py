@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditlake import spec
 from creditlake.operators import importance, metrics, modeling
 from creditlake.plans import feed_jobs, model_jobs, stream_jobs
+from creditlake.sources import sinks
 
 
 def test_each_copy_rearranges_one_field(spark, small_dir):
@@ -89,3 +90,18 @@ def test_stream_decides_on_every_row_once(spark, small_dir, scratch_dir):
     alike = landed.select("application_id", "loaded_at", F.hash(*spec.FEATURE_FIELDS).alias("fields")).distinct()
     spread = found.join(alike, ["application_id", "loaded_at"]).groupBy("fields").agg(F.countDistinct("probability").alias("n"))
     assert spread.where("n > 1").count() == 0
+
+
+def test_stream_scores_in_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch):
+    """Parsing, encoding and scoring in one generated method would be too long to be compiled."""
+    start, limits = stream_jobs.feed_streams.start_scoring, []
+
+    def watched(*args):
+        limits.append(int(spark.conf.get(sinks.METHOD_CONF)))
+        return start(*args)
+
+    before = spark.conf.get(sinks.METHOD_CONF)
+    monkeypatch.setattr(stream_jobs.feed_streams, "start_scoring", watched)
+    assert stream_jobs.streaming_credit_scoring(spark, small_dir).count() > 0
+    assert limits and max(limits) <= 8000
+    assert spark.conf.get(sinks.METHOD_CONF) == before
